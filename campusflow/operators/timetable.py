@@ -77,7 +77,8 @@ def doc_headers(firsts: DataFrame) -> DataFrame:
     ).withColumn("canon", canon)
     required = F.array(*[F.lit(c) for c in REQUIRED])
     dup = F.get(F.filter(required, lambda c: F.size(F.filter("canon", lambda x: x == c)) > 1), 0)
-    missing = F.get(F.filter(required, lambda c: ~F.array_contains("canon", c)), 0)
+    # array_contains is null, not false, when the array holds nulls (unknown names).
+    missing = F.get(F.filter(required, lambda c: ~F.array_contains(F.array_compact("canon"), c)), 0)
     cols = [
         (F.array_position("canon", F.lit(c)) - 1).cast("int").alias(f"{FIELD[c]}_pos") for c in REQUIRED
     ]
