@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import epoch_text
 from campusflow.operators.common import SCAN_BLOCK, blocked_running_sum, sized_broadcast
+from campusflow.operators.logs import approx_distinct
 
 DEFAULT_TZ = "Asia/Shanghai"
 DEFAULT_CAP = 10_000
@@ -326,12 +327,10 @@ def commenter_counts(thread_rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_commenters(oids: DataFrame, thread_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_commenters(oids: DataFrame, thread_rows: DataFrame) -> DataFrame:
     """Per resolved video: exact items (comments + kept replies) and approximate distinct users."""
     users = thread_rows.select("oid", "user").unionByName(reply_users(thread_rows))
-    per = users.groupBy("oid").agg(
-        F.count(F.lit(1)).alias("n_items"), F.approx_count_distinct("user", rsd).alias("approx_users")
-    )
+    per = users.groupBy("oid").agg(F.count(F.lit(1)).alias("n_items"), approx_distinct(F.col("user")).alias("approx_users"))
     return oids.join(per, "oid", "left").select(
         "oid",
         F.coalesce("n_items", F.lit(0)).cast("long").alias("n_items"),

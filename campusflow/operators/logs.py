@@ -19,6 +19,8 @@ from campusflow.functions.text import unix_day_ts
 from campusflow.operators.common import sized_broadcast
 
 USER_HEADER = "用户名"
+# log2 of the number of sketch buckets used for approximate distinct counts.
+SKETCH_LG_K = 14
 TIME_HEADER = "操作时间"
 
 
@@ -172,15 +174,23 @@ def daily_activity(users: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_activity(users: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``site, day, n_rows, approx_users``: exact rows, HyperLogLog++ distinct users."""
+def approx_distinct(c: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Approximate distinct non-null values: a mergeable HLL sketch (Apache DataSketches).
+
+    Small groups stay in the sketch's exact-coupon modes, so they are counted almost
+    exactly; large groups have a relative standard error of about 1.04 / 2^(lg_k/2)
+    (0.8 % at the default), far inside a 5 % bound.  Sketches merge map-side, so only
+    one sketch per group and partition is shuffled.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)), F.lit(0)).cast("double")
+
+
+def approx_daily_activity(users: DataFrame) -> DataFrame:
+    """``site, day, n_rows, approx_users``: exact rows, sketched distinct users."""
     return (
         landed_once(users.select("site", "day", "path", "row_no", "user"))
         .groupBy("site", "day")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.approx_count_distinct("user", rsd).cast("double").alias("approx_users"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_rows"), approx_distinct(F.col("user")).alias("approx_users"))
     )
 
 
