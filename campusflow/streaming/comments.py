@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campusflow.operators.comments import THREAD_COLUMNS
 from campusflow.plans.comments import comment_tables
-from campusflow.streaming.store import read_store, replace_partitions, store_batch, touched_keys
+from campusflow.streaming.store import read_output, read_store, replace_partitions, store_batch, touched_keys
 
 PAGES_SCHEMA = "oid bigint, page int, fetched_at timestamp, body string"
 REPLIES_SCHEMA = "oid bigint, root bigint, page int, fetched_at timestamp, body string"
@@ -44,7 +44,14 @@ def recompute_buckets(
     pages = stored.where(F.col("kind") == "page").select("oid", "page", "fetched_at", "body")
     replies = stored.where(F.col("kind") == "reply").select("oid", "root", "page", "fetched_at", "body")
     threads = comment_tables(lookups, pages, replies, **kw)["comment_threads"]
-    replace_partitions(threads.withColumn("bucket", video_bucket(F.col("oid"), n_buckets)), out_dir, ["bucket"])
+    threads = threads.withColumn("bucket", video_bucket(F.col("oid"), n_buckets))
+    # One marker row (null oid) per touched bucket, so a bucket whose videos lost all
+    # their threads is still replaced rather than left with its old rows.
+    markers = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+    for name, dtype in threads.dtypes:
+        if name != "bucket":
+            markers = markers.withColumn(name, F.lit(None).cast(dtype))
+    replace_partitions(threads.unionByName(markers), out_dir, ["bucket"])
 
 
 def start_comment_threads(
@@ -78,9 +85,17 @@ def start_comment_threads(
     return writer.start()
 
 
+THREADS_SCHEMA = (
+    "oid bigint, page int, pos int, rpid bigint, user string, content string, like_count bigint, time string, "
+    "declared_count bigint, reply_count int, "
+    "sub_comments array<struct<user:string,content:string,like_count:bigint,time:string>>, bucket int"
+)
+
+
 def current_threads(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current comment threads table."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/comment_threads").select(*THREAD_COLUMNS)
+    table = read_output(spark, f"{out_dir.rstrip('/')}/comment_threads", THREADS_SCHEMA)
+    return table.where(F.col("oid").isNotNull()).select(*THREAD_COLUMNS)
 
 
 def run_comment_threads(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campusflow.plans.rooms import operations_from
-from campusflow.streaming.store import read_store, replace_partitions, store_batch, touched_keys
+from campusflow.streaming.store import read_output, read_store, replace_partitions, store_batch, touched_keys
 
 READS_SCHEMA = "site string, day date, source string, read_ok boolean, detail string, read_at timestamp"
 BOOKINGS_SCHEMA = "site string, day date, source string, sheet string, row_no bigint, cells array<string>"
@@ -84,11 +84,16 @@ def start_room_checks(
     return writer.start()
 
 
-def current_table(spark: SparkSession, out_dir: str, name: str = "room_reconciliation") -> DataFrame:
-    """The current state of one output table."""
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
-    cols = [c for c in df.columns if c != "day"]
-    return df.select(cols[0], "day", *cols[1:])
+RECONCILIATION_SCHEMA = (
+    "site string, status string, timetable_auto array<bigint>, duty_auto array<bigint>, "
+    "only_timetable array<bigint>, only_duty array<bigint>, day date"
+)
+
+
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current reconciliation table (the other outputs are read the same way)."""
+    df = read_output(spark, f"{out_dir.rstrip('/')}/room_reconciliation", RECONCILIATION_SCHEMA)
+    return df.select("site", "day", "status", "timetable_auto", "duty_auto", "only_timetable", "only_duty")
 
 
 def run_room_checks(spark: SparkSession, reads_dir: str, bookings_dir: str, registry: DataFrame, out_dir: str, checkpoint_dir: str, **kw) -> DataFrame:

@@ -47,3 +47,13 @@ def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
         .partitionBy(*by)
         .parquet(path)
     )
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """An output table written by partition replacement; empty when nothing was written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
