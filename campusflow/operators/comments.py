@@ -49,9 +49,7 @@ def resolve_videos(lookups: DataFrame) -> DataFrame:
     'zero_id' (code 0 but no usable aid) or 'ok' with ``oid = data.aid``.
     """
     latest = lookups.groupBy("bvid").agg(F.max(F.struct("fetched_at", "body")).alias("l"))
-    body = F.col("l.body")
-    j = F.from_json(body, VIDEO_SCHEMA)
-    parsed = latest.select("bvid", is_json_object(body).alias("obj"), j.alias("j"))
+    parsed = parse_once(latest.select("bvid", F.col("l.body").alias("body")), VIDEO_SCHEMA, ["bvid"])
     aid = F.col("j.data.aid")
     status = (
         F.when(~F.col("obj"), "bad_json")
@@ -95,16 +93,25 @@ def _root_item_ok(x: Column) -> Column:
     )
 
 
-def page_status(body: Column) -> tuple[Column, Column]:
-    """(status, items) of a top-level page body; items only when the status is 'ok'.
+def parse_once(df: DataFrame, schema: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``obj`` (body is a JSON object) and ``j`` (the parsed body).
+
+    The parse is its own projection, so every later reference reads the parsed
+    column instead of parsing the text again.
+    """
+    body = F.col("body")
+    return df.select(*keep, is_json_object(body).alias("obj"), F.from_json(body, schema).alias("j"))
+
+
+def page_status(obj: Column, j: Column) -> tuple[Column, Column]:
+    """(status, items) of a parsed top-level page; items only when the status is 'ok'.
 
     First match wins: 'bad_json', 'no_data', 'no_replies', 'bad_item' (any item
     lacks a needed field, which spoils the whole page), 'empty', 'ok'.
     """
-    j = F.from_json(body, PAGE_SCHEMA)
     replies = j["data"]["replies"]
     status = (
-        F.when(~is_json_object(body), "bad_json")
+        F.when(~obj, "bad_json")
         .when(j["data"].isNull(), "no_data")
         .when(replies.isNull(), "no_replies")
         .when(F.exists(replies, lambda x: ~_root_item_ok(x)), "bad_item")
@@ -119,8 +126,9 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
     The body is parsed before the shuffle, so only the used fields travel.
     """
-    status, items = page_status(F.col("body"))
-    slim = pages.select("oid", "page", "fetched_at", status.alias("status"), items.alias("items"))
+    parsed = parse_once(pages, PAGE_SCHEMA, ["oid", "page", "fetched_at"])
+    status, items = page_status(F.col("obj"), F.col("j"))
+    slim = parsed.select("oid", "page", "fetched_at", status.alias("status"), items.alias("items"))
     return (
         slim.groupBy("oid", "page")
         .agg(F.max_by(F.struct("status", "items"), F.col("fetched_at")).alias("l"))
@@ -209,11 +217,10 @@ def first_reply_pages(reply_pages: DataFrame, tz: str = DEFAULT_TZ, limit: int =
     item has like, ctime, member.uname and content.message.  ``replies`` keeps the first
     ``limit`` items in page order as (user, content, like_count, time); null if unusable.
     """
-    body = F.col("body")
-    j = F.from_json(body, PAGE_SCHEMA)
+    j = F.col("j")
     replies = j["data"]["replies"]
     usable = (
-        is_json_object(body)
+        F.col("obj")
         & j["data"].isNotNull()
         & replies.isNotNull()
         & F.coalesce(F.forall(replies, _reply_item_ok), F.lit(False))
@@ -227,9 +234,9 @@ def first_reply_pages(reply_pages: DataFrame, tz: str = DEFAULT_TZ, limit: int =
             epoch_text(x["ctime"], tz).alias("time"),
         ),
     )
-    slim = reply_pages.where(F.col("page") == 1).select(
-        "oid", "root", "fetched_at", usable.alias("usable"), F.when(usable, kept).alias("replies")
-    )
+    parsed = parse_once(reply_pages.where(F.col("page") == 1), PAGE_SCHEMA, ["oid", "root", "fetched_at"])
+    flagged = parsed.select("oid", "root", "fetched_at", "j", usable.alias("usable"))
+    slim = flagged.select("oid", "root", "fetched_at", "usable", F.when(F.col("usable"), kept).alias("replies"))
     return (
         slim.groupBy("oid", "root")
         .agg(F.max_by(F.struct("usable", "replies"), F.col("fetched_at")).alias("l"))

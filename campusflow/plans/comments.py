@@ -19,7 +19,8 @@ def comment_tables(
     """Every table of the comment export, from the three landed inputs."""
     videos = C.resolve_videos(lookups)
     oids = C.broadcast_oids(C.resolved_oids(videos))
-    parsed = C.parsed_pages(pages)
+    # Parsed pages feed the crawl run, the comments and the stop reasons: parse once.
+    parsed = C.parsed_pages(pages).persist()
     run = C.crawl_run(parsed, oids, cap)
     roots = C.root_comments(run, parsed, tz)
     full = C.attach_replies(roots, C.first_reply_pages(reply_pages, tz))
