@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import unix_day_ts
-from campusflow.operators.common import sized_broadcast
+from campusflow.operators.common import blocked_running_sum, sized_broadcast
 
 USER_HEADER = "用户名"
 # log2 of the number of sketch buckets used for approximate distinct counts.
@@ -118,15 +118,35 @@ def report_lines(counts: DataFrame, totals: DataFrame) -> DataFrame:
             F.struct(F.lit(3).alias("line_no"), F.lit("").alias("line")),
         ).alias("lines"),
     ).select("site", F.inline("lines"))
-    order = Window.partitionBy("site").orderBy(F.desc("n"), F.asc("user"))
-    users = counts.select(
+    users = frequency_ranks(counts).select(
         "site",
-        (F.row_number().over(order) + 3).alias("line_no"),
+        (F.col("rank") + 3).alias("line_no"),
         F.concat(F.col("user"), F.lit(" 出现次数: "), F.col("n").cast("string")).alias("line"),
     )
     return head.unionByName(users).select("site", F.col("line_no").cast("int"), "line")
 
 
+def frequency_ranks(counts: DataFrame) -> DataFrame:
+    """``site, user, n, rank``: 1, 2, ... per site by ``n`` descending, ties by user text.
+
+    A site's users are not numbered in one task.  The rows are range-partitioned on
+    (site, n descending, user), so every partition holds one contiguous slice of that
+    order and a site with very many users spans many partitions; each row's number is
+    its place inside its partition plus the rows of the same site in earlier
+    partitions.  The slices are cached so both uses see the same partition numbers.
+    """
+    ranged = (
+        counts.select("site", "user", "n")
+        .repartitionByRange(F.col("site"), F.desc("n"), F.col("user"))
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_neg_n", -F.col("n"))
+        .withColumn("_one", F.lit(1))
+        .persist()
+    )
+    ranked = blocked_running_sum(ranged, ["site"], F.col("_slice"), ["_neg_n", "user"], "_one", "rank")
+    return ranked.select("site", "user", "n", "rank")
+
+
 def aligned_rows(rows: DataFrame, layout: DataFrame) -> DataFrame:
     """Rows aligned to their site's merged layout: one cell per merged column, by name.
 

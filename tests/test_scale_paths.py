@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from campusflow.operators.common import blocked_fill_forward, blocked_running_sum
+from campusflow.operators.logs import frequency_ranks
 from campusflow.operators.timetable import schedule_conflicts
 
 
@@ -31,6 +32,25 @@ def test_blocked_scans_equal_plain_windows(spark):
             assert got_s[(r.k, r.o)] == r.s and got_f[(r.k, r.o)] == r.f
 
 
+def test_frequency_ranks_equal_plain_row_number(spark):
+    rng = random.Random(11)
+    rows = [("hot", f"u{i:04d}", rng.choice([1, 1, 1, 2, 3])) for i in range(600)]
+    rows += [("small", name, n) for name, n in [("b", 2), ("a", 2), ("é", 5), ("Z", 1), ("", 2)]]
+    rows += [("one", "x", 4)]
+    df = spark.createDataFrame(rows, "site string, user string, n long")
+    plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("site").orderBy(F.desc("n"), "user")))
+    want = {(r.site, r.user): r.rank for r in plain.collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("1", "3", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            got = {(r.site, r.user): r["rank"] for r in frequency_ranks(df).collect()}
+            assert got == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.catalog.clearCache()
+
+
 def test_conflicts_do_not_depend_on_bucket_size(spark, sf001):
     from campusflow.plans.timetable import timetable_import
 
