@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusflow.session import shared_dir
+
 # Largest lookup table (in rows) that a join ships to every task.  Beyond it the join
 # falls back to a shuffle join, which AQE may still split when a key is skewed.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -14,13 +16,25 @@ BROADCAST_ROW_LIMIT = 2_000_000
 SCAN_BLOCK = 4096
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the session's shared checkpoint folder.
+
+    Later uses read the written rows: the work is not repeated, the lineage is cut
+    (a lost executor does not send the job back to the sources), and, unlike a cached
+    plan, a later read of the same folder after new files land is not served the old
+    rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it as is.
 
-    The table is persisted first so that the size check and the join share one
+    The table is snapshotted first so that the size check and the join share one
     computation.  Use for lookup tables derived from the data (per site, per file).
     """
-    df = df.persist()
+    df = snapshot(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import unix_day_ts
-from campusflow.operators.common import blocked_running_sum, sized_broadcast
+from campusflow.operators.common import blocked_running_sum, sized_broadcast, snapshot
 
 USER_HEADER = "用户名"
 # log2 of the number of sketch buckets used for approximate distinct counts.
@@ -133,15 +133,14 @@ def frequency_ranks(counts: DataFrame) -> DataFrame:
     (site, n descending, user), so every partition holds one contiguous slice of that
     order and a site with very many users spans many partitions; each row's number is
     its place inside its partition plus the rows of the same site in earlier
-    partitions.  The slices are cached so both uses see the same partition numbers.
+    partitions.  The slices are written once so both uses see the same slice numbers.
     """
-    ranged = (
+    ranged = snapshot(
         counts.select("site", "user", "n")
         .repartitionByRange(F.col("site"), F.desc("n"), F.col("user"))
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_neg_n", -F.col("n"))
         .withColumn("_one", F.lit(1))
-        .persist()
     )
     ranked = blocked_running_sum(ranged, ["site"], F.col("_slice"), ["_neg_n", "user"], "_one", "rank")
     return ranked.select("site", "user", "n", "rank")

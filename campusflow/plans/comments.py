@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import comments as C
+from campusflow.operators.common import snapshot
 from campusflow.sinks.files import write_comments_csv
 from campusflow.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def comment_tables(
     videos = C.resolve_videos(lookups)
     oids = C.broadcast_oids(C.resolved_oids(videos))
     # Parsed pages feed the crawl run, the comments and the stop reasons: parse once.
-    parsed = C.parsed_pages(pages).persist()
+    parsed = snapshot(C.parsed_pages(pages))
     run = C.crawl_run(parsed, oids, cap)
     roots = C.root_comments(run, parsed, tz)
     full = C.attach_replies(roots, C.first_reply_pages(reply_pages, tz))

@@ -27,7 +27,6 @@ def import_tables(cells: DataFrame, year: str = DEFAULT_YEAR, extra_rejects: Dat
     firsts = TT.table_firsts(nonblank)
     docs = TT.doc_headers(firsts)
     tables = TT.table_info(firsts, docs)
-    # Data rows feed both the document checks and the import: compute them once.
     data = TT.data_rows(rows, tables)
     rejects = TT.rejects(docs, tables, TT.doc_checks(data))
     if extra_rejects is not None:

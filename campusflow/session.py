@@ -33,14 +33,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder) when set.  Only
     when neither is set -- a local session, as in tests -- a fresh folder is made under
-    the system temp directory and registered as the checkpoint folder.
+    the system temp directory.  The folder is registered as the context's checkpoint
+    folder if none is, so ``DataFrame.checkpoint`` writes there.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         folder = tempfile.mkdtemp(prefix="campusflow-")
-        spark.sparkContext.setCheckpointDir(folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder
 
 

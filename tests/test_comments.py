@@ -162,3 +162,17 @@ def test_approximations_within_bounds(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
+
+
+def test_rerun_after_new_pages_land_sees_them(spark, scratch):
+    """A second run in the same session over a folder that gained files reads the new rows."""
+    from campusflow.plans.comments import comment_totals
+
+    spark.createDataFrame([video("BV1", 5)], LOOKUP).write.parquet(f"{scratch}/video_lookups.parquet")
+    spark.createDataFrame([], REPLY).write.parquet(f"{scratch}/reply_pages.parquet")
+    pages = f"{scratch}/comment_pages.parquet"
+    spark.createDataFrame([full(5, 1, 20)], PAGE).write.parquet(pages)
+    first = {r.oid: r.comments for r in comment_totals(spark, scratch).collect()}
+    spark.createDataFrame([full(5, 2, 7, start=20)], PAGE).write.mode("append").parquet(pages)
+    second = {r.oid: r.comments for r in comment_totals(spark, scratch).collect()}
+    assert first == {5: 20} and second == {5: 27}
