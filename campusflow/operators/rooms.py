@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import room_number
-from campusflow.operators.common import sized_broadcast
+from campusflow.operators.common import blocked_running_sum, sized_broadcast
 
 TIMETABLE = "timetable"
 DUTY = "duty"
@@ -241,6 +241,42 @@ def site_summary(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def alert_runs(reconciled: DataFrame) -> DataFrame:
+    """Runs of a site's checked days that did not match, to tell a one-day slip from a
+    standing disagreement.
+
+    Days are taken in date order among the days the site was checked; a 'match' day
+    ends a run, a day with no check does not.  ``site, start_day, end_day, days,
+    mismatch_days, missing_days, calendar_days``.  The run of a day is the number of
+    match days before it, a running count per site blocked by year, so a long history
+    is not one window partition.
+    """
+    checked = reconciled.select(
+        "site", "day", "status", F.when(F.col("status") == "match", 1).otherwise(0).alias("_match")
+    )
+    numbered = blocked_running_sum(checked, ["site"], F.year("day"), ["day"], "_match", "_run")
+    return (
+        numbered.where(F.col("status") != "match")
+        .groupBy("site", "_run")
+        .agg(
+            F.min("day").alias("start_day"),
+            F.max("day").alias("end_day"),
+            F.count(F.lit(1)).alias("days"),
+            F.count(F.when(F.col("status") == "mismatch", 1)).alias("mismatch_days"),
+            F.count(F.when(F.col("status") == "source_missing", 1)).alias("missing_days"),
+        )
+        .select(
+            "site",
+            "start_day",
+            "end_day",
+            "days",
+            "mismatch_days",
+            "missing_days",
+            (F.datediff("end_day", "start_day") + 1).alias("calendar_days"),
+        )
+    )
+
+
 def read_failures(reads: DataFrame) -> DataFrame:
     """Failed reads per (site, source, detail): count and first and last day."""
     return (

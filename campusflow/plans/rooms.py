@@ -120,3 +120,8 @@ def site_reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def source_read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed source reads per site, source and reason."""
     return R.read_failures(_reads(spark, data_dir))
+
+
+def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, runs of consecutive checked days whose sources disagreed or were unread."""
+    return R.alert_runs(room_reconciliation(spark, data_dir))

@@ -126,3 +126,17 @@ SOURCE_READ_FAILURES = """
 SELECT site, source, detail, count(*)::BIGINT AS n, min(day) AS first_day, max(day) AS last_day
 FROM source_reads WHERE NOT read_ok GROUP BY site, source, detail
 """
+
+ALERT_HISTORY = _ROOMS + """
+SELECT site, min(day) AS start_day, max(day) AS end_day, count(*)::BIGINT AS days,
+       count(*) FILTER (WHERE status = 'mismatch')::BIGINT AS mismatch_days,
+       count(*) FILTER (WHERE status = 'source_missing')::BIGINT AS missing_days,
+       (max(day) - min(day) + 1)::INTEGER AS calendar_days
+FROM (
+    SELECT site, day, status,
+           sum(CASE WHEN status = 'match' THEN 1 ELSE 0 END)
+               OVER (PARTITION BY site ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+    FROM recon
+) WHERE status <> 'match'
+GROUP BY site, run
+"""

@@ -101,3 +101,28 @@ def test_room_job_writes_tables(spark, sf001, scratch):
     paths = run_room_operations(spark, sf001, scratch)
     assert set(paths) >= {"power_on_plan", "power_off_plan", "mismatch_alerts", "room_split", "room_operations"}
     assert spark.read.parquet(paths["power_off_plan"]).count() > 0
+
+
+def test_alert_runs(spark):
+    from campusflow.operators.rooms import alert_runs
+
+    d = dt.date
+    rows = [
+        ("A", d(2024, 12, 27), "match"),
+        ("A", d(2024, 12, 30), "mismatch"),
+        ("A", d(2024, 12, 31), "source_missing"),
+        # 2025-01-01 was not checked: the run goes on across the year boundary.
+        ("A", d(2025, 1, 2), "mismatch"),
+        ("A", d(2025, 1, 3), "match"),
+        ("A", d(2025, 1, 6), "mismatch"),
+        ("B", d(2025, 1, 6), "match"),
+        ("B", d(2025, 1, 7), "match"),
+        ("C", d(2025, 1, 7), "source_missing"),
+    ]
+    df = spark.createDataFrame(rows, "site string, day date, status string")
+    got = sorted(tuple(r) for r in alert_runs(df).collect())
+    assert got == [
+        ("A", d(2024, 12, 30), d(2025, 1, 2), 3, 2, 1, 4),
+        ("A", d(2025, 1, 6), d(2025, 1, 6), 1, 1, 0, 1),
+        ("C", d(2025, 1, 7), d(2025, 1, 7), 1, 0, 1, 1),
+    ]
