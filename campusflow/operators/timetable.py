@@ -266,6 +266,37 @@ def teacher_load(lessons: DataFrame) -> DataFrame:
     )
 
 
+def teacher_weekly_load(lessons: DataFrame) -> DataFrame:
+    """Per teacher and ISO week of the lesson start: lessons, documents and hours.
+
+    ``teacher, iso_year, iso_week, week_start, lessons, documents, hours``.  The week
+    starts on Monday; its ISO year is the year of its Thursday.  Lessons without a
+    teacher or a start time cannot be placed in a week and are left out; hours count
+    lessons whose end is after their start.
+    """
+    valid = F.col("end_ts").isNotNull() & (F.col("end_ts") > F.col("start_ts"))
+    secs = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts"))
+    week_start = F.to_date(F.date_trunc("week", F.col("start_ts")))
+    return (
+        lessons.where((F.col("teacher") != "") & F.col("start_ts").isNotNull())
+        .groupBy("teacher", week_start.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("lessons"),
+            F.count_distinct("doc").alias("documents"),
+            F.coalesce(F.sum(F.when(valid, secs / 3.6e9)), F.lit(0.0)).cast("double").alias("hours"),
+        )
+        .select(
+            "teacher",
+            F.year(F.date_add("week_start", 3)).alias("iso_year"),
+            F.weekofyear("week_start").alias("iso_week"),
+            "week_start",
+            "lessons",
+            "documents",
+            "hours",
+        )
+    )
+
+
 def schedule_conflicts(lessons: DataFrame, bucket_minutes: int = 60) -> DataFrame:
     """Pairs of lessons of the same teacher whose times overlap (touching ends do not).
 

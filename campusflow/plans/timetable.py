@@ -116,6 +116,11 @@ def lessons_per_teacher(spark: SparkSession, data_dir: str) -> DataFrame:
     return TT.teacher_load(_tables(spark, data_dir)["timetable_import"])
 
 
+def teacher_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lessons, documents and hours per teacher and ISO week over all imported timetables."""
+    return TT.teacher_weekly_load(_tables(spark, data_dir)["timetable_import"])
+
+
 def teacher_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of overlapping lessons of the same teacher."""
     return TT.schedule_conflicts(_tables(spark, data_dir)["timetable_import"])

@@ -188,6 +188,18 @@ SELECT teacher, count(*)::BIGINT AS lessons, count(DISTINCT doc)::BIGINT AS docu
 FROM imported WHERE teacher <> '' GROUP BY teacher
 """
 
+TEACHER_WEEKLY_LOAD = _BASE + """
+SELECT teacher, year(week_start + INTERVAL 3 DAY)::INTEGER AS iso_year, weekofyear(week_start)::INTEGER AS iso_week,
+       week_start, lessons, documents, hours
+FROM (
+    SELECT teacher, CAST(date_trunc('week', start_ts) AS DATE) AS week_start, count(*)::BIGINT AS lessons,
+           count(DISTINCT doc)::BIGINT AS documents,
+           coalesce(sum(CASE WHEN end_ts > start_ts THEN (epoch(end_ts) - epoch(start_ts)) / 3600.0 END), 0)::DOUBLE AS hours
+    FROM imported WHERE teacher <> '' AND start_ts IS NOT NULL
+    GROUP BY teacher, CAST(date_trunc('week', start_ts) AS DATE)
+)
+"""
+
 TEACHER_SCHEDULE_CONFLICTS = _BASE + """
 , v AS (SELECT * FROM imported WHERE teacher <> '' AND start_ts IS NOT NULL AND end_ts IS NOT NULL AND end_ts > start_ts)
 SELECT a.teacher, a.doc AS doc_a, a.table_no AS table_no_a, a.row_no AS row_no_a,

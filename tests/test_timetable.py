@@ -140,3 +140,25 @@ def test_workbooks_decode_back(spark, sf001, scratch):
     import os
 
     assert any(n.endswith(".xlsx") for n in os.listdir(paths["timetable_workbooks"]))
+
+
+def test_teacher_weekly_load(spark):
+    from campusflow.operators.timetable import teacher_weekly_load
+
+    t = dt.datetime
+    rows = [
+        ("d1", "甲", t(2024, 12, 29, 9), t(2024, 12, 29, 11)),  # Sunday: ISO 2024 week 52
+        ("d1", "甲", t(2024, 12, 30, 9), t(2024, 12, 30, 10, 30)),  # Monday: ISO 2025 week 1
+        ("d2", "甲", t(2025, 1, 5, 14), t(2025, 1, 5, 15)),  # Sunday of the same week
+        ("d2", "甲", t(2025, 1, 2, 14), t(2025, 1, 2, 13)),  # ends before it starts: no hours
+        ("d2", "甲", None, t(2025, 1, 2, 13)),  # no start: no week
+        ("d3", "", t(2025, 1, 2, 9), t(2025, 1, 2, 10)),  # no teacher
+        ("d3", "乙", t(2025, 1, 2, 9), None),
+    ]
+    df = spark.createDataFrame(rows, "doc string, teacher string, start_ts timestamp_ntz, end_ts timestamp_ntz")
+    got = sorted(tuple(r) for r in teacher_weekly_load(df).collect())
+    assert got == [
+        ("乙", 2025, 1, dt.date(2024, 12, 30), 1, 1, 0.0),
+        ("甲", 2024, 52, dt.date(2024, 12, 23), 1, 1, 2.0),
+        ("甲", 2025, 1, dt.date(2024, 12, 30), 3, 2, 2.5),
+    ]
