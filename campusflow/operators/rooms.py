@@ -144,6 +144,22 @@ def power_on_plan(split: DataFrame, reads: DataFrame, registry: DataFrame) -> Da
     return _command(rooms.join(addresses, ["site", "room"]), "1")
 
 
+def unbooked_power_on(on_plan: DataFrame, split: DataFrame, reads: DataFrame) -> DataFrame:
+    """Switch-on commands for rooms the timetable does not book that day: wasted switching.
+
+    ``site, day, room, address`` of each command whose room is not among the
+    timetable's automatic rooms of that (site, day).  Only days whose timetable read
+    succeeded are compared; an unread timetable says nothing about the bookings.
+    """
+    tt_ok = reads.where((F.col("source") == TIMETABLE) & F.col("read_ok")).select("site", "day").distinct()
+    booked = split.where((F.col("source") == TIMETABLE) & (F.col("kind") == "automatic")).select("site", "day", "room")
+    return (
+        on_plan.join(tt_ok, ["site", "day"], "left_semi")
+        .join(booked, ["site", "day", "room"], "left_anti")
+        .select("site", "day", "room", "address")
+    )
+
+
 def power_off_plan(reads: DataFrame, registry: DataFrame) -> DataFrame:
     """A switch-off command for every registry row of the site, for each (site, day) read."""
     days = reads.select("site", "day").distinct()

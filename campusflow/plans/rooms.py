@@ -125,3 +125,11 @@ def source_read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, runs of consecutive checked days whose sources disagreed or were unread."""
     return R.alert_runs(room_reconciliation(spark, data_dir))
+
+
+def power_plan_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms switched on in the morning but not booked in that day's timetable."""
+    split = room_split(spark, data_dir)
+    reads = _reads(spark, data_dir)
+    on_plan = R.power_on_plan(split, reads, _registry(spark, data_dir))
+    return R.unbooked_power_on(on_plan, split, reads)

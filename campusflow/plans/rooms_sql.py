@@ -140,3 +140,14 @@ FROM (
 ) WHERE status <> 'match'
 GROUP BY site, run
 """
+
+POWER_PLAN_DIFF = _ROOMS + """
+SELECT p.site, p.day, p.room, p.address
+FROM power_on p
+JOIN (SELECT DISTINCT site, day FROM source_reads WHERE source = 'timetable' AND read_ok) ok
+  ON p.site = ok.site AND p.day = ok.day
+WHERE NOT EXISTS (
+    SELECT 1 FROM split s
+    WHERE s.site = p.site AND s.day = p.day AND s.room = p.room AND s.source = 'timetable' AND s.kind = 'automatic'
+)
+"""

@@ -126,3 +126,14 @@ def test_alert_runs(spark):
         ("A", d(2025, 1, 6), d(2025, 1, 6), 1, 1, 0, 1),
         ("C", d(2025, 1, 7), d(2025, 1, 7), 1, 0, 1, 1),
     ]
+
+
+def test_unbooked_power_on(spark):
+    from campusflow.operators.rooms import unbooked_power_on
+
+    bookings = [tt("A", i, loc) for i, loc in enumerate(LOCATIONS)] + [duty("A", i, loc) for i, loc in enumerate(LOCATIONS)]
+    bookings += [duty("B", 1, "教学楼302"), tt("B", 1, "教学楼202")]
+    reads = ok_reads("A") + [("B", DAY, "timetable", False, "timeout"), ("B", DAY, "duty", True, None)]
+    t = tables(spark, bookings, reads)
+    got = unbooked_power_on(t["power_on_plan"], t["room_split"], spark.createDataFrame(reads, R_SCHEMA)).collect()
+    assert [(r.site, r.day, r.room, r.address) for r in got] == [("A", DAY, 401, "dev-A-401")]
