@@ -19,13 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from campusflow.llm.texts import blocks, stored, windows, with_text_column, word_hashes
+from campusflow.llm.texts import blocks, sieve, stored, windows, with_text_column, word_hashes
 from campusflow.sources.tables import read_table
 
 # Frequencies are summed over so many hash slots, whatever the size of the data.
 WORD_SLOTS, SHINGLE_SLOTS = 1 << 17, 1 << 18
-PROFILE = "struct<node:bigint,size:bigint,rarest:array<bigint>>"
+# Parts into which hashes cut a set; the counts per part bound the difference of two sets.
+PARTS = 512
+PROFILE = "struct<node:bigint,size:bigint,parts:binary,rarest:array<bigint>>"
 
 
 @dataclass
@@ -99,7 +102,7 @@ def shortest_overlap(size: Column, other: Column, percent: int) -> Column:
 
 
 def profiles(df: DataFrame, words: int, percent: int, text: str = "text") -> DataFrame:
-    """``df`` with ``node``, a hash of each text's shingle set, its ``size``, and its rarest shingles.
+    """``df`` with ``node``, a hash of each text's shingle set, its ``size``, ``parts`` and rarest shingles.
 
     Two sets of similarity ``percent`` share one of their size - ceil(percent * size) + 1
     rarest shingles, whatever the order by which rareness is told.
@@ -107,20 +110,36 @@ def profiles(df: DataFrame, words: int, percent: int, text: str = "text") -> Dat
     rarity = df.sparkSession.sparkContext.broadcast(measure_rarity(df, words, text))
 
     def profile(texts: list[str]) -> pa.Array:
-        nodes, sizes, rarest = [], [], []
+        nodes, sizes, parts, rarest = [], [], [], []
         for shingles, ranks in shingle_sets(texts, words, rarity.value):
             size = len(shingles)
             nodes.append(int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True))
             sizes.append(size)
+            counts = np.bincount((shingles % np.uint64(PARTS)).astype(np.int64), minlength=PARTS)
+            parts.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
             rarest.append(ranks[: size + (-percent * size) // 100 + 1 if size else 0].astype(np.int64))
-        fields = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(fields, ["node", "size", "rarest"])
+        fields = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
+        fields += [pa.array(parts, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(fields, ["node", "size", "parts", "rarest"])
 
     return with_text_column(df, "_profile", profile, PROFILE, text).select("*", "_profile.*").drop("_profile")
 
 
-def similarity(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """``pairs`` (a, b) of nodes with ``shared`` and ``either``, the sizes of intersection and union."""
+@F.arrow_udf(LongType())
+def least_difference(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How far the counts of two sets' parts are apart in all; the sets differ by at least as much."""
+    gaps = [np.abs(np.frombuffer(x, np.uint8).astype(np.int64) - np.frombuffer(y, np.uint8)).sum() for x, y in zip(left.to_pylist(), right.to_pylist())]
+    return pa.array(gaps, pa.int64())
+
+
+def similarity(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``pairs`` (a, b) of nodes with ``shared`` and ``either``, the sizes of intersection and union.
+
+    ``nodes`` names a ``row`` of ``texts`` for each node.
+    """
+    used = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "row")
+    likely = sieve(texts, F.col("row.text_hash"), used.select("row.text_hash"))
+    found = stored(likely.join(used, "row").dropDuplicates(["row"]).select("node", "text"), "texts")
 
     @F.arrow_udf("struct<shared:bigint,either:bigint>")
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -130,7 +149,7 @@ def similarity(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         total = np.array([t for _, t in sizes], dtype=np.int64)
         return pa.StructArray.from_arrays([pa.array(shared), pa.array(total - shared)], ["shared", "either"])
 
-    left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"_{n}")) for n in "ab")
+    left, right = (found.select(F.col("node").alias(n), F.col("text").alias(f"_{n}")) for n in "ab")
     joined = pairs.join(left, "a").join(right, "b")
     return joined.withColumn("_sizes", compare("_a", "_b")).select(*pairs.columns, "_sizes.*")
 
@@ -165,11 +184,7 @@ def link_sets(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     shared = places.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi")
     regions = stored(places.join(shared.select("shingle"), "shingle").distinct(), "regions")
 
-    # One text for each node that lies in a region.
-    wanted = rows.join(regions.select("node").distinct(), "node", "left_semi")
-    chosen = wanted.groupBy("node").agg(F.min("row").alias("row"))
-    texts = stored(texts.join(chosen, "row").select("node", "text").dropDuplicates(["node"]), "texts")
-
+    nodes = stored(rows.groupBy("node", "size").agg(F.min("row").alias("row"), F.first("parts").alias("parts")), "nodes")
     near = lambda x, y: (F.least(x["size"] - x["at"], y["size"] - y["at"]) >= shortest_overlap(x["size"], y["size"], percent))
 
     # Compare each node with the pivot that it meets most often.
@@ -178,7 +193,7 @@ def link_sets(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     met = met.where(F.least("size", "pivot.size") * 100 >= F.greatest("size", "pivot.size") * percent)
     votes = met.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).count()
     nearest = votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    measured = stored(similarity(nearest, texts, words), "pivots")
+    measured = stored(similarity(stored(nearest, "nearest"), nodes, texts, words), "pivots")
     linked = F.col("shared") * 100 >= F.col("either") * percent
     links = measured.where(linked).select("a", "b")
     cells = components(links)
@@ -204,7 +219,11 @@ def link_sets(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     window = ~F.coalesce((X["pivot"] == Y["pivot"]) & (F.abs(X["far"] - Y["far"]) > 1 - percent / 100 + 1e-9), F.lit(False))
     left = core.alias("x").join(facing, same_group & near(X, Y) & window)
     pairs = left.select(F.least(X["node"], Y["node"]).alias("a"), F.greatest(X["node"], Y["node"]).alias("b")).distinct()
-    more = similarity(stored(pairs, "pairs"), texts, words).where(linked).select("a", "b")
+    # Sets differ by at least as much as the counts of their parts.
+    side = lambda n: nodes.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"), F.col("parts").alias(f"parts_{n}"))
+    most = (F.col("size_a") + F.col("size_b") - least_difference("parts_a", "parts_b")) / 2
+    possible = pairs.join(side("a"), "a").join(side("b"), "b").where(most >= shortest_overlap(F.col("size_a"), F.col("size_b"), percent))
+    more = similarity(stored(possible.select("a", "b"), "pairs"), nodes, texts, words).where(linked).select("a", "b")
     return components(links.union(more))
 
 

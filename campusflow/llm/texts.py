@@ -10,13 +10,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.session import fresh_dir
 
 # Bytes of text hashed at a time; the working arrays take about 40 times as much.
 BLOCK_BYTES = 1 << 18
+# Size of the bitmap that stands for a set of wanted rows: 4 MB.
+SIEVE_BITS = 1 << 25
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -51,6 +53,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sieve(df: DataFrame, column: Column, wanted: DataFrame) -> DataFrame:
+    """``df`` without most rows whose 64-bit ``column`` is not among the hashes in ``wanted``.
+
+    ``wanted`` has one column.  Its hashes travel as a bitmap of ``SIEVE_BITS`` bits whatever
+    their number, so some other rows pass too.  Use before a join, to shuffle less.
+    """
+    slot = F.pmod(F.col(wanted.columns[0]), F.lit(SIEVE_BITS)) + 1
+    pages = wanted.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    bits = np.zeros(SIEVE_BITS // 8, dtype=np.uint8)
+    for page, content in pages.collect():
+        bits[(page - 1) * len(content) : page * len(content)] = np.frombuffer(content, dtype=np.uint8)
+    shared = df.sparkSession.sparkContext.broadcast(bits)
+
+    @F.arrow_udf("boolean")
+    def listed(hashes: pa.Array) -> pa.Array:
+        slots = hashes.to_numpy(zero_copy_only=False) % SIEVE_BITS
+        return pa.array((shared.value[slots >> 3] >> (slots & 7) & 1).astype(bool))
+
+    return df.where(listed(column))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the splitmix64 finisher)."""
     values = values ^ (values >> np.uint64(30))
