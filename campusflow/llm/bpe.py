@@ -33,7 +33,7 @@ NOT_LATIN = rf"[^\x00-\x7f{LATIN}]"
 
 # Pre-tokens remembered per worker, the longest one worth remembering, and the
 # characters of text cut at a time.
-CACHED = 700_000
+CACHED = 500_000
 CACHED_CHARS = 48
 BLOCK_CHARS = 1 << 20
 

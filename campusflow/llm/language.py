@@ -13,10 +13,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.texts import BLOCK_BYTES, with_text_column
+from campusflow.llm.texts import BLOCK_BYTES, sample_groups, with_text_column
 from campusflow.sources.tables import read_table
 
 # Labelled texts per language from which the filters are built.
@@ -89,10 +89,9 @@ def learn_languages(
     labelled: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
     texts_per_language: int = TEXTS_PER_LANGUAGE,
 ) -> LanguageFilters:
-    """Build filters from up to ``texts_per_language`` rows of each language, chosen by hash of ``key``."""
+    """Build filters from about ``texts_per_language`` rows of each language, chosen by hash of ``key``."""
     rows = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
-    picked = rows.select(language, text, F.row_number().over(order).alias("_n")).where(f"_n <= {texts_per_language}")
+    picked = sample_groups(rows, language, texts_per_language, key, text)
     texts: dict[str, list[str]] = {}
     for row in picked.select(language, text).toLocalIterator():
         texts.setdefault(row[0], []).append(row[1])

@@ -53,6 +53,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_groups(df: DataFrame, group: str, size: int, *keys: str) -> DataFrame:
+    """About ``size`` rows of each of the few values of ``group``, or all where there are fewer.
+
+    A hash of ``keys`` decides, so each row is judged on its own and no group is gathered.
+    """
+    draw = F.pmod(F.xxhash64(*keys), F.lit(1 << 30))
+    counts = df.where(F.col(group).isNotNull()).groupBy(group).count().collect()
+    chosen = F.lit(False)
+    for value, count in counts:
+        chosen |= (F.col(group) == value) & (draw < int((1 << 30) * min(1.0, size / count)))
+    return df.where(chosen).limit(2 * size * max(1, len(counts)))
+
+
 def sieve(df: DataFrame, column: Column, wanted: DataFrame) -> DataFrame:
     """``df`` without most rows whose 64-bit ``column`` is not among the hashes in ``wanted``.
 

@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.language import LanguageFilters, build_filters
-from campusflow.llm.texts import blocks, with_text_column, word_hashes
+from campusflow.llm.texts import blocks, sample_groups, with_text_column, word_hashes
 from campusflow.sources.tables import read_table
 
 # Labelled texts of each label from which the network learns.
@@ -93,7 +93,7 @@ def _log_odds(samples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray
 
 
 def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the widest range of thresholds that errs least."""
+    """A point in the widest range of thresholds that errs least, on the side of the toxic texts."""
     order = np.argsort(logits)
     values, sorted_labels = logits[order], labels[order]
     missed = np.concatenate([[0], np.cumsum(sorted_labels)]) / max(1, labels.sum())
@@ -102,7 +102,7 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
     edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
     widths = np.where(errors <= errors.min() + 1e-9, np.diff(edges), -1)
     best = int(np.argmax(widths))
-    return float((edges[best] + edges[best + 1]) / 2)
+    return float(0.35 * edges[best] + 0.65 * edges[best + 1])
 
 
 def train(texts: list[str], labels: list[int], languages: list[str | None], seed: int = 0) -> ToxicityModel:
@@ -178,15 +178,14 @@ def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray) -> No
 
 
 def learn_toxicity(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Train on up to ``texts_per_label`` rows of each label, chosen by hash of ``doc_id``.
+    """Train on about ``texts_per_label`` rows of each label, chosen by hash of ``doc_id``.
 
     ``labelled`` has ``doc_id``, ``text``, ``lang`` and ``toxic`` (0 or 1); rows without a
     text or label are left out.
     """
     rows = labelled.where("text is not null and toxic in (0, 1)")
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = rows.withColumn("_n", F.row_number().over(order)).where(f"_n <= {texts_per_label}")
-    found = [tuple(r) for r in picked.orderBy("toxic", "_n").select("text", F.col("toxic").cast("int"), "lang").toLocalIterator()]
+    picked = sample_groups(rows, "toxic", texts_per_label, "doc_id", "text")
+    found = sorted((tuple(r) for r in picked.select("text", F.col("toxic").cast("int"), "lang").toLocalIterator()), key=lambda r: r[:2])
     texts, labels, languages = map(list, zip(*found)) if found else ([], [], [])
     return train(texts, labels, languages)
 
