@@ -102,7 +102,7 @@ def clock_text(date_text, clock) -> Column:
 
 def parse_lesson_ts(text) -> Column:
     """Typed copy of a lesson time text; null when it is not a valid date and time."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyy/MM/dd H:mm:ss")).cast("timestamp_ntz")
+    return F.translate(_col(text), "/", "-").try_cast("timestamp_ntz")
 
 
 def clean_title(c) -> Column:
@@ -118,7 +118,11 @@ def room_number(c) -> Column:
 
 
 def epoch_text(c, tz: str = "Asia/Shanghai") -> Column:
-    """Epoch seconds shown as 'yyyy-MM-dd HH:mm:ss' in zone ``tz``, whatever the session zone."""
+    """Epoch seconds shown as 'yyyy-MM-dd HH:mm:ss' in zone ``tz``, whatever the session zone.
+
+    Null for values outside the years 1 to 9999, such as milliseconds.
+    """
+    c = F.when(_col(c).between(-62_135_510_400, 253_402_214_400), _col(c))
     utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), _col(c).cast("decimal(20,6)")
     )

@@ -93,11 +93,13 @@ def run_login_analysis(
 ) -> dict[str, str]:
     """The whole login analysis for one window, written under ``out_dir``.
 
-    Writes the load audit of the window's files, the merged log of the window
+    The merged log uses the layout of all files of a site, so that runs over different
+    windows agree.  Writes the load audit of the window's files, the merged log of the window
     (partitioned by site and day, a rerun replacing only those partitions), the counts
     and one UTF-8 report file per site.  Returns the folder of each output.
     """
-    rows = L.trailing_days(_log_rows(spark, data_dir), as_of, days)
+    every = _log_rows(spark, data_dir)
+    rows = L.trailing_days(every, as_of, days)
     layout = L.merged_layout(rows)
     users = L.with_user_by_position(rows, layout, 1)
     counts = L.login_counts(users)
@@ -110,7 +112,7 @@ def run_login_analysis(
         "login_report": f"{out}/login_report",
     }
     L.rows_per_file(rows).write.mode("overwrite").parquet(paths["rows_per_file"])
-    write_partitioned(L.aligned_rows(rows, layout), paths["merged_log"], ["site", "day"])
+    write_partitioned(L.aligned_rows(rows, L.merged_layout(every)), paths["merged_log"], ["site", "day"])
     counts.write.mode("overwrite").parquet(paths["login_activity"])
     write_text_per_key(L.report_lines(counts, totals), paths["login_report"], "site", "line_no", "line")
     return paths

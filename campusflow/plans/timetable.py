@@ -165,5 +165,8 @@ def write_import(t: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     }
     t["timetable_import"].write.mode("overwrite").parquet(paths["timetable_import"])
     t["timetable_rejects"].write.mode("overwrite").parquet(paths["timetable_rejects"])
-    write_named_files(workbooks(t["timetable_import"]), paths["timetable_workbooks"]).count()
+    # Documents of one name in different folders keep their folders.
+    folder = F.regexp_replace(F.regexp_extract("doc", r"^(.*/)?[^/]*$", 1), r"^/+|(^|/)\.\.(?=/)", "")
+    built = workbooks(t["timetable_import"]).withColumn("name", F.concat(folder, "name"))
+    write_named_files(built, paths["timetable_workbooks"]).count()
     return paths

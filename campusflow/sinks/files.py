@@ -76,10 +76,14 @@ def write_comments_csv(threads: DataFrame, path: str, mode: str = "append") -> N
 def write_named_files(df: DataFrame, folder: str, name_col: str = "name", content_col: str = "content") -> DataFrame:
     """Write each row's ``content`` bytes to ``<folder>/<name>`` from the executors.
 
+    A name may hold folders, which are made where missing.
+
     Uses Arrow's file systems, so ``folder`` may be local, HDFS or object storage.
     Rewriting a file of the same name replaces it, so a retried task is harmless.
     Returns a DataFrame of ``name, bytes`` that performs the writes when evaluated.
     """
+    import posixpath
+
     import pyarrow as pa
 
     schema = "name string, bytes long"
@@ -94,6 +98,7 @@ def write_named_files(df: DataFrame, folder: str, name_col: str = "name", conten
             names = batch.column(name_col).to_pylist()
             blobs = batch.column(content_col).to_pylist()
             for name, blob in zip(names, blobs):
+                fs.create_dir(posixpath.dirname(f"{root}/{name}"), recursive=True)
                 with fs.open_output_stream(f"{root}/{name}") as out:
                     out.write(blob)
             yield pa.RecordBatch.from_pydict(

@@ -48,7 +48,7 @@ def column_letters(index: int) -> str:
 def _xml_text(value: str) -> str:
     # Characters XML 1.0 cannot carry are dropped; everything else is kept as is.
     clean = "".join(ch for ch in value if ch in "\t\n\r" or ord(ch) >= 0x20)
-    return escape(clean)
+    return escape(clean, {"\r": "&#13;"})
 
 
 def build_workbook(sheet: str, header: list[str], rows: list[list]) -> bytes:

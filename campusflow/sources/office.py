@@ -161,8 +161,11 @@ def sheet_names(days: list[dt.date]) -> list[str]:
 
 def days_of_sheet(sheet: Column, days: list[dt.date]) -> Column:
     """Requested days whose 'MM.DD' name is ``sheet`` (an array, usually of one day)."""
-    arr = F.array(*[F.lit(d) for d in days])
-    return F.filter(arr, lambda d: F.date_format(d, "MM.dd") == sheet)
+    named: dict[str, list[dt.date]] = {}
+    for day in days:
+        named.setdefault(day.strftime("%m.%d"), []).append(day)
+    pairs = [item for name, own in named.items() for item in (F.lit(name), F.array(*map(F.lit, own)))]
+    return F.try_element_at(F.create_map(*pairs), sheet)
 
 
 def dated_rows(decoded: DataFrame, days: list[dt.date]) -> DataFrame:

@@ -17,7 +17,6 @@ import zlib
 from xml.etree import ElementTree as ET
 
 # Largest uncompressed part read from an archive; bigger parts make the file an error.
-MAX_PART_BYTES = 256 * 1024 * 1024
 
 REL_OFFICE_DOC = "officeDocument"
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]*)")
@@ -66,23 +65,14 @@ def open_archive(content: bytes) -> zipfile.ZipFile:
     return zf
 
 
-def _read_part(zf: zipfile.ZipFile, name: str) -> bytes | None:
-    try:
-        info = zf.getinfo(name)
-    except KeyError:
-        return None
-    if info.file_size > MAX_PART_BYTES:
-        raise NotAWorkbook(f"part {name} too large")
-    return zf.read(name)
-
-
 def _xml(zf: zipfile.ZipFile, name: str):
-    data = _read_part(zf, name)
-    if data is None:
+    """Root element of part ``name``, parsed as it is unpacked; None if there is no such part."""
+    if name not in zf.namelist():
         return None
     try:
-        return ET.fromstring(data)
-    except ET.ParseError as exc:
+        with zf.open(name) as part:
+            return ET.parse(part).getroot()
+    except (ET.ParseError, LookupError) as exc:
         raise NotAWorkbook(f"bad XML in {name}") from exc
 
 
@@ -218,13 +208,18 @@ def sheet_table(rows: list[dict[int, str]]) -> tuple[list | None, list[list]]:
     return header, [[r.get(i) for i in range(width)] for r in rows[1:]]
 
 
+# What a damaged, encrypted or oddly encoded part can raise.
+DECODE_ERRORS = (NotAWorkbook, LookupError, ValueError, zipfile.BadZipFile, zlib.error, OSError, RuntimeError)
+
+
 def read_workbook(content: bytes, wanted=None):
     """Decode a workbook.
 
     ``wanted`` is None for the first sheet only, or a set of sheet names.  Returns
     ``(status, sheets)`` with status 'missing', 'corrupt', 'error', 'empty' or 'loaded'
     (judged on the first sheet), and sheets a list of ``(name, header, rows)`` for the
-    sheets read.
+    sheets read.  A wanted sheet that cannot be read has no header and no rows; it does
+    not keep the others from being read.
     """
     if not content:
         return "missing", []
@@ -232,19 +227,24 @@ def read_workbook(content: bytes, wanted=None):
         wb = Workbook(content)
         if not wb.sheets:
             return "error", []
-        first_header, first_rows = sheet_table(wb.rows(0))
-        status = "loaded" if first_rows else "empty"
-        if wanted is None:
-            return status, [(wb.sheets[0][0], first_header, first_rows)]
-        out = []
+        status, out = "error", []
         for i, name in enumerate(wb.sheet_names):
-            if name in wanted:
-                header, rows = (first_header, first_rows) if i == 0 else sheet_table(wb.rows(i))
+            if i and (wanted is None or name not in wanted):
+                continue
+            try:
+                header, rows = sheet_table(wb.rows(i))
+            except DECODE_ERRORS:
+                if wanted is None:
+                    return "error", []
+                header, rows = None, []
+            else:
+                status = status if i else "loaded" if rows else "empty"
+            if wanted is None or name in wanted:
                 out.append((name, header, rows))
         return status, out
     except Unreadable:
         return "corrupt", []
-    except (NotAWorkbook, KeyError, ValueError, zipfile.BadZipFile, zlib.error, OSError, RuntimeError):
+    except DECODE_ERRORS:
         return "error", []
 
 
@@ -252,16 +252,11 @@ def read_workbook(content: bytes, wanted=None):
 
 
 def _paragraph_text(p) -> str:
-    parts = []
-    for node in p.iter():
-        name = _local(node.tag)
-        if name == "t":
-            parts.append(node.text or "")
-        elif name == "tab":
-            parts.append("\t")
-        elif name in ("br", "cr"):
-            parts.append("\n")
-    return "".join(parts)
+    """Text of the paragraph's runs; tab stops and other settings are not text."""
+    marks = {"tab": "\t", "br": "\n", "cr": "\n", "noBreakHyphen": "-"}
+    runs = (run for run in p.iter() if _local(run.tag) == "r")
+    nodes = (node for run in runs for node in run)
+    return "".join((node.text or "") if _local(node.tag) == "t" else marks.get(_local(node.tag), "") for node in nodes)
 
 
 def _cell_text(tc) -> str:
@@ -294,7 +289,7 @@ def read_document_tables(content: bytes) -> list[list[list[str]]] | None:
         zf = open_archive(content)
         part = _main_part(zf, "word/document.xml")
         root = _xml(zf, part)
-    except (Unreadable, NotAWorkbook, KeyError, zipfile.BadZipFile, OSError, ValueError):
+    except (Unreadable, *DECODE_ERRORS):
         return None
     if root is None:
         return None

@@ -23,7 +23,9 @@ LOG_SCHEMA = (
     "header array<string>, cells array<string>"
 )
 WINDOW_DAYS = 10
-LATENESS = "8 days"
+# A row counts in windows that end up to ten days after its day, and a window takes rows
+# for eight days past its end; the watermark sits on the row's own day.
+LATENESS = "19 days"
 
 
 def windowed_counts(rows: DataFrame, lateness: str = LATENESS, days: int = WINDOW_DAYS) -> DataFrame:

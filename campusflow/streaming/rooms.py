@@ -54,7 +54,13 @@ def recompute_days(spark: SparkSession, store_dir: str, days: list, registry: Da
     )
     tables = operations_from(bookings, reads, registry)
     for name in OUTPUTS:
-        replace_partitions(tables[name], f"{out_dir.rstrip('/')}/{name}", ["day"])
+        # One row without a site per day, so that a day whose rows are gone is replaced too.
+        table = tables[name]
+        markers = spark.createDataFrame([(d,) for d in days], "day date")
+        for column, kind in table.dtypes:
+            if column != "day":
+                markers = markers.withColumn(column, F.lit(None).cast(kind))
+        replace_partitions(table.unionByName(markers), f"{out_dir.rstrip('/')}/{name}", ["day"])
 
 
 def start_room_checks(
@@ -91,8 +97,8 @@ RECONCILIATION_SCHEMA = (
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current reconciliation table (the other outputs are read the same way)."""
-    df = read_output(spark, f"{out_dir.rstrip('/')}/room_reconciliation", RECONCILIATION_SCHEMA)
+    """The current reconciliation table (the other outputs are read the same way, without their null sites)."""
+    df = read_output(spark, f"{out_dir.rstrip('/')}/room_reconciliation", RECONCILIATION_SCHEMA).where("site is not null")
     return df.select("site", "day", "status", "timetable_auto", "duty_auto", "only_timetable", "only_duty")
 
 
