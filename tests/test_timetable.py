@@ -139,7 +139,8 @@ def test_workbooks_decode_back(spark, sf001, scratch):
     paths = P.run_timetable_import(spark, sf001, scratch)
     import os
 
-    assert any(n.endswith(".xlsx") for n in os.listdir(paths["timetable_workbooks"]))
+    written = [n for _, _, names in os.walk(paths["timetable_workbooks"]) for n in names if n.endswith(".xlsx")]
+    assert len(written) == P.timetable_workbooks(spark, sf001).count()
 
 
 def test_teacher_weekly_load(spark):
