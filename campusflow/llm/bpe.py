@@ -31,11 +31,12 @@ LATIN_SPLIT = (
 )
 NOT_LATIN = rf"[^\x00-\x7f{LATIN}]"
 
-# Pre-tokens remembered per worker, the longest one worth remembering, and the
-# characters of text cut at a time.
+# Pre-tokens remembered per worker, the longest one worth remembering, the characters of
+# text cut at a time, and the pre-tokens merged at a time.
 CACHED = 500_000
 CACHED_CHARS = 48
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
+MERGED = 5000
 
 
 class RankQueue:
@@ -157,7 +158,9 @@ class Tokenizer:
             if len(known) + len(new) > CACHED:
                 new = list({piece for pieces in cut for piece in pieces})
                 known = self.cache = {}
-            known.update(zip(new, self.merge([piece.encode() for piece in new])))
+            for start in range(0, len(new), MERGED):
+                part = new[start : start + MERGED]
+                known.update(zip(part, self.merge([piece.encode() for piece in part])))
             encoded += [b"".join([known[piece] for piece in pieces]) for pieces in cut]
             for piece in new:
                 if len(piece) > CACHED_CHARS:

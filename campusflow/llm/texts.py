@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from campusflow.session import fresh_dir
 
 # Bytes of text hashed at a time; the working arrays take about 40 times as much.
 BLOCK_BYTES = 1 << 18
+# Bytes of text turned into Python strings at a time.
+SLICE_BYTES = 4 << 20
 # Size of the bitmap that stands for a set of wanted rows: 4 MB.
 SIEVE_BITS = 1 << 25
 
@@ -33,12 +36,17 @@ def with_text_column(
     """``df`` with column ``name`` of type ``kind``, computed by ``compute`` from lists of texts.
 
     Texts arrive as ``str`` with null as ''.  A column already called ``name`` is replaced.
-    Only the text travels to Python; all other columns stay in the JVM.
+    Only the text travels to Python; all other columns stay in the JVM.  Each call of
+    ``compute`` gets about ``SLICE_BYTES`` of text, so memory does not follow the batch size.
     """
 
     @F.arrow_udf(kind)
     def column(texts: pa.Array) -> pa.Array:
-        return compute([t or "" for t in texts.to_pylist()])
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+        edges = [0, *cuts.tolist(), len(texts)]
+        slices = (texts.slice(a, b - a).to_pylist() for a, b in zip(edges[:-1], edges[1:]))
+        return pa.concat_arrays([compute([t or "" for t in part]) for part in slices])
 
     return df.withColumn(name, column(F.col(text)))
 
