@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import epoch_text
-from campusflow.operators.common import SCAN_BLOCK, blocked_running_sum, sized_broadcast
+from campusflow.operators.common import SCAN_BLOCK, blocked_running_sum
 from campusflow.operators.logs import approx_distinct
 
 DEFAULT_TZ = "Asia/Shanghai"
@@ -388,8 +388,3 @@ def repeated_comments(roots: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("page")).alias("pages"))
         .where(F.col("n") > 1)
     )
-
-
-def broadcast_oids(oids: DataFrame) -> DataFrame:
-    """The resolved videos as a size-checked broadcast table."""
-    return sized_broadcast(oids)

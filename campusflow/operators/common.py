@@ -1,43 +1,29 @@
-"""Shared DataFrame building blocks: size-checked broadcast and skew-safe ordered scans."""
+"""Shared DataFrame building blocks: stored intermediate tables and skew-safe ordered scans."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.session import shared_dir
-
-# Largest lookup table (in rows) that a join ships to every task.  Beyond it the join
-# falls back to a shuffle join, which AQE may still split when a key is skewed.
-BROADCAST_ROW_LIMIT = 2_000_000
+from campusflow.session import fresh_dir
 
 # Rows per block in blocked scans: a group is cut into blocks of ordered rows, so no
 # task ever holds more than one block of a hot group.
 SCAN_BLOCK = 4096
 
 
-def snapshot(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written to the session's shared checkpoint folder.
-
-    Later uses read the written rows: the work is not repeated, the lineage is cut
-    (a lost executor does not send the job back to the sources), and, unlike a cached
-    plan, a later read of the same folder after new files land is not served the old
-    rows.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows, else leave it as is.
+def snapshot(df: DataFrame, name: str = "snapshot") -> DataFrame:
+    """``df`` computed once, written as Parquet to the session's shared folder and read back.
 
-    The table is snapshotted first so that the size check and the join share one
-    computation.  Use for lookup tables derived from the data (per site, per file).
+    Later uses read only the columns they need, the work is not repeated, and a lost
+    executor does not send the job back to the sources.  Unlike a cached plan, a later
+    read of the same folder after new files land is not served the old rows.  Spark knows
+    the size of the written files, so it broadcasts a small table in a join and shuffles a
+    large one by its own byte limit.
     """
-    df = snapshot(df)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def blocked_running_sum(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import unix_day_ts
-from campusflow.operators.common import blocked_running_sum, sized_broadcast, snapshot
+from campusflow.operators.common import blocked_running_sum, snapshot
 
 USER_HEADER = "用户名"
 # log2 of the number of sketch buckets used for approximate distinct counts.
@@ -53,7 +53,8 @@ def merged_layout(rows: DataFrame) -> DataFrame:
     Only one header per file travels (partial aggregation by file), so the layout
     costs a scan of the header column, not of the rows.
     """
-    files = rows.groupBy("site", "path").agg(F.min("header").alias("header"))
+    headers = rows.select("site", "path", "header").distinct()
+    files = headers.groupBy("site", "path").agg(F.min("header").alias("header"))
     names = files.select("site", "path", F.posexplode("header").alias("pos", "name"))
     first = names.groupBy("site", "name").agg(F.min(F.struct("path", "pos")).alias("first"))
     order = Window.partitionBy("site").orderBy("first")
@@ -72,7 +73,7 @@ def with_user_by_position(rows: DataFrame, layout: DataFrame, position: int = 1)
 
     A site whose layout is narrower than ``position`` has no user column: all null.
     """
-    names = sized_broadcast(layout_name_at(layout, position))
+    names = snapshot(layout_name_at(layout, position), "layout")
     return rows.join(names, "site", "left").withColumn("user", cell_by_name(F.col("column_name")))
 
 
@@ -156,7 +157,7 @@ def aligned_rows(rows: DataFrame, layout: DataFrame) -> DataFrame:
             "names"
         )
     )
-    aligned = rows.join(sized_broadcast(names), "site", "left").select(
+    aligned = rows.join(snapshot(names, "layout"), "site", "left").select(
         "site",
         "day",
         "path",
@@ -213,6 +214,20 @@ def approx_daily_activity(users: DataFrame) -> DataFrame:
     )
 
 
+def weekly_activity(users: DataFrame) -> DataFrame:
+    """``site, week_start, n_rows, n_days, distinct_users`` per ISO week, named by its Monday."""
+    week = F.date_trunc("week", "day").cast("date").alias("week_start")
+    return (
+        landed_once(users.select("site", "day", "path", "row_no", "user"))
+        .groupBy("site", week)
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("day").alias("n_days"),
+            F.count_distinct("user").alias("distinct_users"),
+        )
+    )
+
+
 def user_daily_counts(users: DataFrame) -> DataFrame:
     """``site, user, day, n``: rows per user and file day."""
     return (

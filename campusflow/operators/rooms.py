@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import room_number
-from campusflow.operators.common import blocked_running_sum, sized_broadcast
+from campusflow.operators.common import blocked_running_sum
 
 TIMETABLE = "timetable"
 DUTY = "duty"
@@ -56,8 +56,8 @@ def rooms_in_use(bookings: DataFrame) -> DataFrame:
 
 
 def registry_keys(registry: DataFrame) -> DataFrame:
-    """Distinct registered ``site, room``, marked for a size-checked broadcast."""
-    return sized_broadcast(registry.select("site", "room").distinct().withColumn("_registered", F.lit(True)))
+    """Distinct registered ``site, room``."""
+    return registry.select("site", "room").distinct().withColumn("_registered", F.lit(True))
 
 
 def room_split(rooms: DataFrame, registry: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def power_on_plan(split: DataFrame, reads: DataFrame, registry: DataFrame) -> Da
     rooms = split.where((F.col("source") == DUTY) & (F.col("kind") == "automatic")).join(
         duty_ok, ["site", "day"], "left_semi"
     )
-    addresses = sized_broadcast(registry.select("site", "room", "address"))
+    addresses = registry.select("site", "room", "address")
     return _command(rooms.join(addresses, ["site", "room"]), "1")
 
 
@@ -163,7 +163,7 @@ def unbooked_power_on(on_plan: DataFrame, split: DataFrame, reads: DataFrame) ->
 def power_off_plan(reads: DataFrame, registry: DataFrame) -> DataFrame:
     """A switch-off command for every registry row of the site, for each (site, day) read."""
     days = reads.select("site", "day").distinct()
-    addresses = sized_broadcast(registry.select("site", "room", "address"))
+    addresses = registry.select("site", "room", "address")
     return _command(days.join(addresses, "site"), "0")
 
 
@@ -184,7 +184,7 @@ def mismatch_alerts(reconciled: DataFrame) -> DataFrame:
 def operations(reconciled: DataFrame, on_plan: DataFrame, registry: DataFrame) -> DataFrame:
     """The daily summary per (site, day): status, sets, duty manual rooms, command counts."""
     n_on = on_plan.groupBy("site", "day").agg(F.count(F.lit(1)).alias("n_on"))
-    n_off = sized_broadcast(registry.groupBy("site").agg(F.count(F.lit(1)).alias("n_off")))
+    n_off = registry.groupBy("site").agg(F.count(F.lit(1)).alias("n_off"))
     return (
         reconciled.join(n_on, ["site", "day"], "left")
         .join(n_off, "site", "left")
@@ -293,6 +293,27 @@ def alert_runs(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def idle_days(rooms: DataFrame, reads: DataFrame, registry: DataFrame) -> DataFrame:
+    """``site, room, days_checked, idle_days`` per registered room.
+
+    A day is checked when both sources could be read; the room is idle on it when neither
+    books it.  Bookings are counted per room, so idle days need no table of all
+    rooms and days.
+    """
+    checked = read_status(reads).where("timetable_ok and duty_ok").select("site", "day")
+    days = checked.groupBy("site").agg(F.count("*").alias("days_checked"))
+    booked = rooms.select("site", "day", "room").distinct().join(checked, ["site", "day"], "left_semi")
+    used = booked.groupBy("site", "room").agg(F.count("*").alias("days_used"))
+    total = F.coalesce("days_checked", F.lit(0))
+    return (
+        registry.select("site", "room")
+        .distinct()
+        .join(days, "site", "left")
+        .join(used, ["site", "room"], "left")
+        .select("site", "room", total.alias("days_checked"), (total - F.coalesce("days_used", F.lit(0))).alias("idle_days"))
+    )
+
+
 def read_failures(reads: DataFrame) -> DataFrame:
     """Failed reads per (site, source, detail): count and first and last day."""
     return (

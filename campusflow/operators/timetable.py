@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions import text as T
-from campusflow.operators.common import SCAN_BLOCK, blocked_fill_forward, sized_broadcast
+from campusflow.operators.common import SCAN_BLOCK, blocked_fill_forward, snapshot
 
 # Canonical header names in the order their absence is reported.
 REQUIRED = ["日期", "时间", "内容", "主讲人", "职务职称", "上课地点"]
@@ -118,7 +118,7 @@ def data_rows(rows: DataFrame, tables: DataFrame) -> DataFrame:
     document lacks the column).
     """
     positions = [f"{f}_pos" for f in FIELD.values()]
-    info = sized_broadcast(
+    info = snapshot(
         tables.select("doc", "table_no", "first_row", "header", "is_header_table", "repeats_header", *positions)
     )
     joined = rows.where(~F.col("blank")).join(info, ["doc", "table_no"])

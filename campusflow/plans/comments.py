@@ -4,11 +4,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campusflow.operators import comments as C
 from campusflow.operators.common import snapshot
-from campusflow.sinks.files import write_comments_csv
+from campusflow.session import temporary_tables
+from campusflow.sinks.files import write_comments_csv, write_partitioned
 from campusflow.sources.tables import read_table
+from campusflow.streaming.store import read_output, touched_keys
 
 DEFAULT_TZ = C.DEFAULT_TZ
 DEFAULT_CAP = C.DEFAULT_CAP
@@ -19,9 +22,9 @@ def comment_tables(
 ) -> dict[str, DataFrame]:
     """Every table of the comment export, from the three landed inputs."""
     videos = C.resolve_videos(lookups)
-    oids = C.broadcast_oids(C.resolved_oids(videos))
+    oids = snapshot(C.resolved_oids(videos), "videos")
     # Parsed pages feed the crawl run, the comments and the stop reasons: parse once.
-    parsed = snapshot(C.parsed_pages(pages))
+    parsed = snapshot(C.parsed_pages(pages), "pages")
     run = C.crawl_run(parsed, oids, cap)
     roots = C.root_comments(run, parsed, tz)
     full = C.attach_replies(roots, C.first_reply_pages(reply_pages, tz))
@@ -58,6 +61,25 @@ def latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest_pages(read_table(spark, data_dir, "comment_pages").select("oid", "page", "fetched_at", "body"))
 
 
+STORED_PAGE = "oid bigint, page int, fetched_at timestamp, body string, bucket int"
+
+
+def merge_latest_pages(spark: SparkSession, landed: DataFrame, store_dir: str, buckets: int = 256) -> None:
+    """Merge landed comment pages into the table at ``store_dir``, keyed by (oid, page).
+
+    A newer fetch replaces an older one, so merging the same landings again changes
+    nothing.  The table is partitioned by a hash of the key, and only the partitions that
+    the landings touch are read and replaced.  Keep ``buckets`` the same for one table.
+    """
+    bucket = F.pmod(F.xxhash64("oid", "page"), F.lit(buckets)).cast("int")
+    fresh = landed.select("oid", "page", "fetched_at", "body", bucket.alias("bucket"))
+    with temporary_tables(spark):
+        touched = touched_keys(fresh, "bucket")
+        stored = read_output(spark, store_dir, STORED_PAGE).where(F.col("bucket").isin(touched))
+        merged = C.latest_pages(stored.unionByName(fresh)).withColumn("bucket", bucket)
+        write_partitioned(snapshot(merged, "merged-pages"), store_dir, ["bucket"])
+
+
 def page_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every landed top-level comment page."""
     pages = read_table(spark, data_dir, "comment_pages").select("oid", "page", "fetched_at", "body")
@@ -124,14 +146,15 @@ def run_comment_export(
     spark: SparkSession, data_dir: str, out_dir: str, tz: str = DEFAULT_TZ, cap: int = DEFAULT_CAP
 ) -> dict[str, str]:
     """Write the thread CSV export, page statuses and totals under ``out_dir``."""
-    t = _tables(spark, data_dir, tz, cap)
     out = out_dir.rstrip("/")
     paths = {
         "comment_csv_export": f"{out}/comments_csv",
         "page_validity": f"{out}/page_validity",
         "comment_totals": f"{out}/comment_totals",
     }
-    write_comments_csv(t["comment_threads"], paths["comment_csv_export"], mode="overwrite")
-    t["page_validity"].write.mode("overwrite").parquet(paths["page_validity"])
-    t["comment_totals"].write.mode("overwrite").parquet(paths["comment_totals"])
+    with temporary_tables(spark):
+        t = _tables(spark, data_dir, tz, cap)
+        write_comments_csv(t["comment_threads"], paths["comment_csv_export"], mode="overwrite")
+        t["page_validity"].write.mode("overwrite").parquet(paths["page_validity"])
+        t["comment_totals"].write.mode("overwrite").parquet(paths["comment_totals"])
     return paths

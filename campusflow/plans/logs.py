@@ -72,6 +72,11 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.approx_daily_activity(L.with_user_by_header(_log_rows(spark, data_dir)))
 
 
+def weekly_site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and ISO week: rows, days with rows and distinct users, to follow use over a term."""
+    return L.weekly_activity(L.with_user_by_header(_log_rows(spark, data_dir)))
+
+
 def user_daily_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, user and day: the user's rows."""
     return L.user_daily_counts(L.with_user_by_header(_log_rows(spark, data_dir)))

@@ -98,6 +98,12 @@ SELECT site, day, count(*)::BIGINT AS n_rows, count(DISTINCT path)::BIGINT AS n_
 FROM u GROUP BY site, day
 """
 
+WEEKLY_SITE_ACTIVITY = _USER_ROWS + """
+SELECT site, date_trunc('week', day)::DATE AS week_start, count(*)::BIGINT AS n_rows,
+       count(DISTINCT day)::BIGINT AS n_days, count(DISTINCT "user")::BIGINT AS distinct_users
+FROM u GROUP BY ALL
+"""
+
 USER_DAILY_LOGINS = _USER_ROWS + """
 SELECT site, "user", day, count(*)::BIGINT AS n FROM u WHERE "user" IS NOT NULL GROUP BY site, "user", day
 """

@@ -1,6 +1,10 @@
 """Jobs that start from landed Office files (a table ``office_files`` of
 ``path, modified, length, content``): listing, workbook audit and decode, duty day
-sheets, Word tables, and the log, room and timetable jobs run straight from files."""
+sheets, Word tables, and the log, room and timetable jobs run straight from files.
+
+The ``run_*`` jobs take such a table, or a landing folder read by
+:func:`campusflow.sources.office.read_landed`, and write all their results.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,10 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import folder_of
 from campusflow.operators import logs as L
+from campusflow.operators.common import snapshot
 from campusflow.plans import rooms as room_plans
 from campusflow.plans import timetable as tt_plans
+from campusflow.session import temporary_tables
 from campusflow.sources import office as O
 from campusflow.sources.tables import read_table
 
@@ -70,32 +76,58 @@ def duty_source_days(spark: SparkSession, data_dir: str, days: list[dt.date] | N
     return O.dated_status(files.select("path"), _duty_decoded(files, days), days)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.decode_documents(_files(spark, data_dir).where(O.ends_with(F.col("path"), "docx")))
+def _decoded_documents(files: DataFrame) -> DataFrame:
+    return O.decode_documents(files.where(O.ends_with(F.col("path"), "docx")))
 
 
 def doc_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of every top-level table of the landed Word timetables."""
-    return O.document_rows(_documents(spark, data_dir))
+    return O.document_rows(_decoded_documents(_files(spark, data_dir)))
 
 
 def timetable_import_from_docx(spark: SparkSession, data_dir: str, year: str = tt_plans.DEFAULT_YEAR) -> DataFrame:
     """The timetable import run from landed Word files; unreadable files are rejected first."""
-    return docx_import_tables(spark, data_dir, year)["timetable_import"]
+    return docx_import_tables(_files(spark, data_dir), year)["timetable_import"]
+
 
+def docx_import_tables(files: DataFrame, year: str = tt_plans.DEFAULT_YEAR) -> dict[str, DataFrame]:
+    """All import tables from landed Word files, the reject table including 'unreadable'.
 
-def docx_import_tables(spark: SparkSession, data_dir: str, year: str = tt_plans.DEFAULT_YEAR) -> dict[str, DataFrame]:
-    """All import tables from landed Word files, the reject table including 'unreadable'."""
-    decoded = _documents(spark, data_dir)
+    Each file is decoded once.
+    """
+    decoded = snapshot(_decoded_documents(files), "documents")
     return tt_plans.import_tables(O.document_rows(decoded), year, O.unreadable_documents(decoded))
 
 
-def login_activity_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Login counts per folder and user from landed log workbooks: list, audit, decode, merge, count."""
-    decoded = O.decode_workbooks(_xlsx(_files(spark, data_dir), LOG_FOLDER_MARK))
+def run_timetable_import_from_docx(spark: SparkSession, files: DataFrame, out_dir: str, year: str = tt_plans.DEFAULT_YEAR) -> dict[str, str]:
+    """Write the import rows, the reject table and one workbook per document, from landed Word files."""
+    with temporary_tables(spark):
+        return tt_plans.write_import(docx_import_tables(files, year), out_dir)
+
+
+def login_tables(files: DataFrame) -> dict[str, DataFrame]:
+    """The audit of the landed log workbooks, and login counts per folder and user of the loaded ones.
+
+    Each file is decoded once.
+    """
+    decoded = snapshot(O.decode_workbooks(_xlsx(files, LOG_FOLDER_MARK)), "workbooks")
     rows = O.workbook_rows(decoded).withColumn("site", folder_of(F.col("path")))
     users = L.with_user_by_position(rows, L.merged_layout(rows), 1)
-    return L.login_counts(users).withColumnRenamed("site", "folder")
+    return {
+        "workbook_audit": O.workbook_audit(decoded),
+        "login_activity": L.login_counts(users).withColumnRenamed("site", "folder"),
+    }
+
+
+def login_activity_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login counts per folder and user from landed log workbooks: list, audit, decode, merge, count."""
+    return login_tables(_files(spark, data_dir))["login_activity"]
+
+
+def run_login_activity_from_workbooks(spark: SparkSession, files: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the file audit and the login counts of landed log workbooks."""
+    with temporary_tables(spark):
+        return room_plans.write_tables(login_tables(files), out_dir)
 
 
 def _site(path_col) -> F.Column:
@@ -111,9 +143,10 @@ def workbook_room_inputs(files: DataFrame, days: list[dt.date] | None = None) ->
     A day belongs to a site when one of its duty workbooks has that day's sheet or its
     school folder has that day's timetable export.  The duty read succeeds when some
     duty workbook has the sheet; the timetable read when the export is loaded or empty.
+    Each file is decoded once.
     """
     days = _days(days)
-    duty_decoded = _duty_decoded(files, days)
+    duty_decoded = snapshot(_duty_decoded(files, days), "duty")
     duty_rows = O.dated_rows(duty_decoded, days).select(
         _site(F.col("path")).alias("site"), "day", F.lit("duty").alias("source"), "row_no", "cells"
     )
@@ -123,7 +156,7 @@ def workbook_room_inputs(files: DataFrame, days: list[dt.date] | None = None) ->
         .distinct()
     )
     exports = _xlsx(files, "/school/").where(F.col("path").rlike(EXPORT_NAME))
-    school_decoded = O.decode_workbooks(exports)
+    school_decoded = snapshot(O.decode_workbooks(exports), "school")
     export_day = F.to_date(F.regexp_extract(F.col("path"), EXPORT_NAME, 1))
     school_status = O.workbook_audit(school_decoded).select(
         _site(F.col("path")).alias("site"),
@@ -151,10 +184,23 @@ def workbook_room_inputs(files: DataFrame, days: list[dt.date] | None = None) ->
     return {
         "bookings": duty_rows.unionByName(school_rows),
         "reads": reads,
-        "audit": O.workbook_audit(school_decoded).unionByName(O.workbook_audit(O.decode_workbooks(_xlsx(files, DUTY_FOLDER_MARK)))),
+        "audit": O.workbook_audit(school_decoded).unionByName(O.day_sheet_audit(duty_decoded)),
     }
 
 
+def run_room_operations_from_workbooks(
+    spark: SparkSession, files: DataFrame, registry: DataFrame, out_dir: str, days: list[dt.date] | None = None
+) -> dict[str, str]:
+    """Write the file audit, both switch plans, the alerts and the summary, from landed workbooks.
+
+    Nothing is sent to any device or mailbox.
+    """
+    with temporary_tables(spark):
+        inputs = workbook_room_inputs(files, days)
+        tables = room_plans.operations_from(inputs["bookings"], inputs["reads"], registry)
+        return room_plans.write_tables({"workbook_audit": inputs["audit"], **tables}, out_dir)
+
+
 def room_operations_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily room job run from landed duty and timetable workbooks."""
     inputs = workbook_room_inputs(_files(spark, data_dir))

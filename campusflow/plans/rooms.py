@@ -82,7 +82,11 @@ def run_room_operations(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     Nothing is sent to any device and no mail is delivered: the plans and alerts are
     tables for the systems that do.
     """
-    tables = operations_from(_bookings(spark, data_dir), _reads(spark, data_dir), _registry(spark, data_dir))
+    return write_tables(operations_from(_bookings(spark, data_dir), _reads(spark, data_dir), _registry(spark, data_dir)), out_dir)
+
+
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each table as Parquet under its name in ``out_dir``; returns the folders."""
     out = out_dir.rstrip("/")
     paths = {}
     for name, df in tables.items():
@@ -122,6 +126,11 @@ def source_read_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.read_failures(_reads(spark, data_dir))
 
 
+def room_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered room: checked days, and those on which neither source booked it."""
+    return R.idle_days(rooms_in_use(spark, data_dir), _reads(spark, data_dir), _registry(spark, data_dir))
+
+
 def alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, runs of consecutive checked days whose sources disagreed or were unread."""
     return R.alert_runs(room_reconciliation(spark, data_dir))

@@ -59,6 +59,17 @@ WITH loc AS (
 
 ROOMS_IN_USE = _ROOMS + "SELECT site, day, source, room FROM rooms"
 
+ROOM_IDLE_DAYS = _ROOMS + """
+, checked AS (
+    SELECT site, day FROM source_reads WHERE read_ok GROUP BY site, day HAVING count(DISTINCT source) = 2
+)
+SELECT g.site, g.room, count(c.day)::BIGINT AS days_checked,
+       count(c.day) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM rooms r WHERE r.site = g.site AND r.room = g.room AND r.day = c.day))::BIGINT AS idle_days
+FROM (SELECT DISTINCT site, room FROM room_registry) g LEFT JOIN checked c ON c.site = g.site
+GROUP BY g.site, g.room
+"""
+
 ROOM_SPLIT = _ROOMS + "SELECT site, day, source, room, kind FROM split"
 
 ROOM_RECONCILIATION = _ROOMS + """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import export_name
 from campusflow.operators import timetable as TT
+from campusflow.session import temporary_tables
 from campusflow.sinks.files import write_named_files
 from campusflow.sinks.workbook import build_workbook
 from campusflow.sources.tables import read_table
@@ -151,8 +152,8 @@ def timetable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_timetable_import(spark: SparkSession, data_dir: str, out_dir: str, year: str = DEFAULT_YEAR) -> dict[str, str]:
     """Write the import rows, the reject table and one workbook file per document."""
-    t = _tables(spark, data_dir, year)
-    return write_import(t, out_dir)
+    with temporary_tables(spark):
+        return write_import(_tables(spark, data_dir, year), out_dir)
 
 
 def write_import(t: dict[str, DataFrame], out_dir: str) -> dict[str, str]:

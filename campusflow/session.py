@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +21,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Folders named since the innermost temporary_tables() began; None outside of one.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def build_session(master: str = "local[8]", app: str = "campusflow", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
@@ -49,7 +56,27 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder for one run of a job, inside :func:`shared_dir`."""
-    import uuid
-
     base = shared_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    made = _made.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`fresh_dir` named inside the block when the block ends.
+
+    For jobs that write all their results; DataFrames that still read such a folder
+    must not outlive the block.
+    """
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

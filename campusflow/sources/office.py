@@ -144,6 +144,13 @@ def workbook_audit(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "file").select("path", "status", "n_rows")
 
 
+def day_sheet_audit(decoded: DataFrame) -> DataFrame:
+    """``path, status, n_rows`` of workbooks read by sheet name; ``n_rows`` counts the rows of all sheets read."""
+    status = F.max(F.when(F.col("kind") == "file", F.col("status"))).alias("status")
+    n_rows = F.sum(F.when(F.col("kind") == "sheet", F.col("n_rows"))).alias("n_rows")
+    return decoded.where(F.col("kind").isin("file", "sheet")).groupBy("path").agg(status, n_rows)
+
+
 def workbook_rows(decoded: DataFrame) -> DataFrame:
     """``path, sheet, row_no, header, cells`` of the decoded sheets."""
     return decoded.where(F.col("kind") == "row").select("path", "sheet", "row_no", "header", "cells")

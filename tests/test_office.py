@@ -207,8 +207,11 @@ def test_dated_sheets(spark):
 def test_docx_import_rejects_unreadable(spark, sf001):
     from campusflow.plans import office as P
 
-    t = P.docx_import_tables(spark, sf001)
+    files = spark.read.parquet(f"{sf001}/office_files.parquet").select("path", "content")
+    torn = spark.createDataFrame([("landing/torn.docx", b"PK torn")], "path string, content binary")
+    t = P.docx_import_tables(files.unionByName(torn))
     rejects = {r.doc: r.reason for r in t["timetable_rejects"].collect()}
+    assert rejects["landing/torn.docx"] == "unreadable"
     imported = {r.doc for r in t["timetable_import"].select("doc").distinct().collect()}
     assert not set(rejects) & imported
     docs = {r.doc for r in P.doc_table_rows(spark, sf001).select("doc").distinct().collect()}
