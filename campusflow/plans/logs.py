@@ -1,6 +1,6 @@
 """Login-log jobs over a data folder holding the ``log_rows`` table.
 
-Each function takes ``(spark, data_dir, ...)`` and returns a lazy DataFrame; the
+Each function takes ``(spark, data_dir, ...)`` and returns a DataFrame; the
 ``run_*`` job writes its tables to an output folder.
 """
 
