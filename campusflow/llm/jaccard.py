@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from campusflow.llm.texts import blocks, sieve, stored, windows, with_text_column, word_hashes
+from campusflow.llm.texts import blocks, bound_batches, sieve, stored, windows, with_text_column, word_hashes
 from campusflow.sources.tables import read_table
 
 # Frequencies are summed over so many hash slots, whatever the size of the data.
@@ -63,6 +63,7 @@ def measure_rarity(df: DataFrame, words: int, text: str = "text") -> Rarity:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
+    bound_batches(df)
     slots = df.select(text).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
     total = np.zeros(WORD_SLOTS + SHINGLE_SLOTS, dtype=np.int64)
     found = slots.toArrow()

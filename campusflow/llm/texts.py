@@ -18,8 +18,9 @@ from campusflow.session import fresh_dir
 
 # Bytes of text hashed at a time; the working arrays take about 40 times as much.
 BLOCK_BYTES = 1 << 18
-# Bytes of text turned into Python strings at a time.
+# Bytes of text handed to Python, and turned into Python strings, at a time.
 SLICE_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Size of the bitmap that stands for a set of wanted rows: 4 MB.
 SIEVE_BITS = 1 << 25
 
@@ -30,6 +31,16 @@ _powers = np.ones(1, dtype=np.uint64)
 _inverses = np.ones(1, dtype=np.uint64)
 
 
+def bound_batches(df: DataFrame) -> None:
+    """Let the session of ``df`` cut Arrow batches by bytes, unless it has a limit of its own.
+
+    By default only rows are counted, and ten thousand long texts make a batch of gigabytes.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(SLICE_BYTES))
+
+
 def with_text_column(
     df: DataFrame, name: str, compute: Callable[[list], pa.Array], kind: str, text: str = "text"
 ) -> DataFrame:
@@ -45,9 +56,11 @@ def with_text_column(
         sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
         edges = [0, *cuts.tolist(), len(texts)]
+        pa.default_memory_pool().release_unused()  # what earlier batches took
         slices = (texts.slice(a, b - a).to_pylist() for a, b in zip(edges[:-1], edges[1:]))
         return pa.concat_arrays([compute([t or "" for t in part]) for part in slices])
 
+    bound_batches(df)
     return df.withColumn(name, column(F.col(text)))
 
 
