@@ -4,6 +4,8 @@ Texts are dealt into chunks.  Each chunk counts its distinct n-grams and sends t
 count tables that are partitioned by hash; the tables answer with the counts in the
 whole collection, which are joined back to the n-grams of each text and summed.  An
 n-gram that stands in every text is sent once per chunk, so it makes no task large.
+Most long n-grams stand in one chunk only, so the tables answer with the counts in the
+other chunks: those are nearly all 0 and take little room.
 """
 
 from __future__ import annotations
@@ -18,10 +20,21 @@ from pyspark.sql import functions as F
 from campusflow.llm.texts import blocks, windows, word_hashes
 from campusflow.sources.tables import read_table
 
-ORDER = 2
+# Words in the longest n-grams.
+ORDER = 3
 BACKOFF = 0.4
 # Bytes of text in a chunk, and so about the size of one part of the count tables.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values as bytes of equal rank, one rank after the other, which compress better."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The values given to ``packed``, as unsigned integers."""
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def text_ngrams(texts: list[str | None], order: int) -> Iterator[list[np.ndarray]]:
@@ -51,8 +64,8 @@ def count_chunk(order: int, parts: int):
         rows = {
             "part": used,
             "chunk": np.repeat(chunk["chunk"].to_numpy()[:1], len(used)),
-            "grams": [grams[a:b].tobytes() for a, b in zip(starts, ends)],
-            "counts": [counts[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)],
+            "steps": [packed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)],
+            "counts": [packed(counts[a:b]) for a, b in zip(starts, ends)],
         }
         return pa.table({k: pa.array(v, t) for (k, v), t in zip(rows.items(), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))})
 
@@ -60,13 +73,13 @@ def count_chunk(order: int, parts: int):
 
 
 def total_counts(pieces: pa.Table) -> pa.Table:
-    """One part of the count tables: each piece's n-grams with their counts over all chunks."""
-    grams = [np.frombuffer(g, dtype=np.uint64) for g in pieces["grams"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, dtype=np.uint32) for c in pieces["counts"].to_pylist()])
+    """One part of the count tables: for each piece's n-grams, their counts in all other chunks."""
+    grams = [np.cumsum(unpacked(s), dtype=np.uint64) for s in pieces["steps"].to_pylist()]
+    counts = np.concatenate([unpacked(c) for c in pieces["counts"].to_pylist()]).astype(np.int64)
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(place, weights=counts).astype(np.int64)[place]
-    answers = np.split(totals, np.cumsum([len(g) for g in grams])[:-1])
-    return pa.table({"part": pieces["part"], "chunk": pieces["chunk"], "totals": pa.array([a.tobytes() for a in answers], pa.binary())})
+    others = np.bincount(place, weights=counts).astype(np.int64)[place] - counts
+    answers = np.split(others, np.cumsum([len(g) for g in grams])[:-1])
+    return pa.table({"part": pieces["part"], "chunk": pieces["chunk"], "others": pa.array([packed(a) for a in answers], pa.binary())})
 
 
 def log_score(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray, words: int) -> float | None:
@@ -79,8 +92,8 @@ def log_score(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray, wo
         return None
     counts = []
     for run in grams:
-        _, place, own = np.unique(run, return_inverse=True, return_counts=True)
-        counts.append(totals[np.searchsorted(known, run)] - own[place])
+        distinct, place, own = np.unique(run, return_inverse=True, return_counts=True)
+        counts.append((totals[np.searchsorted(known, distinct)] - own)[place])
     scores = np.maximum(counts[0], 0.5) / max(1, words - len(grams[0]))
     for size in range(1, len(grams)):
         history = counts[size - 1][: len(counts[size])]
@@ -100,14 +113,14 @@ def score_texts(df: DataFrame, text: str = "text", key: str = "doc_id", order: i
     chunks = max(1, -(-(size or 0) // CHUNK_BYTES))
     place = F.pmod(F.xxhash64(key, text), F.lit(chunks)).alias("chunk")
     dealt = df.select(F.col(key).alias("key"), F.col(text).alias("text"), place)
-    pieces = dealt.groupBy("chunk").applyInArrow(count_chunk(order, chunks), "part int, chunk bigint, grams binary, counts binary")
-    totals = pieces.groupBy("part").applyInArrow(total_counts, "part int, chunk bigint, totals binary")
+    pieces = dealt.groupBy("chunk").applyInArrow(count_chunk(order, chunks), "part int, chunk bigint, steps binary, counts binary")
+    totals = pieces.groupBy("part").applyInArrow(total_counts, "part int, chunk bigint, others binary")
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         rows = texts["text"].to_pylist()
-        known, _ = _chunk_ngrams(rows, order)
-        sorted_answers = answers.sort_by("part")["totals"].to_pylist()
-        counts = np.concatenate([np.frombuffer(a, dtype=np.int64) for a in sorted_answers] or [np.zeros(0, np.int64)])
+        known, counts = _chunk_ngrams(rows, order)
+        others = [unpacked(a) for a in answers.sort_by("part")["others"].to_pylist()]
+        counts = counts + np.concatenate(others or [np.zeros(0, np.uint64)]).astype(np.int64)
         found = [(len(grams[0]), log_score(grams, known, counts, words or 0)) for grams in text_ngrams(rows, order)]
         return pa.table({"key": texts["key"], "n_words": pa.array([n for n, _ in found], pa.int64()), "score": pa.array([s for _, s in found], pa.float64())})
 
@@ -117,5 +130,5 @@ def score_texts(df: DataFrame, text: str = "text", key: str = "doc_id", order: i
 
 
 def fluency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well every document is predicted by the word pairs of all the others."""
+    """How well every document is predicted by runs of up to three words in all the others."""
     return score_texts(read_table(spark, data_dir, "documents"))
