@@ -2,11 +2,13 @@
 
 Words are hashed to embeddings; a hash that few labelled texts hold has none.  Filters one, two and three words wide slide over the
 whole text, and the strongest response of each filter anywhere in it feeds a logistic
-output.  The decision threshold is calibrated by language, as told from the text.
+output.  The decision threshold is calibrated by language, as told from the text, on all
+labelled texts; only the network and the language filters learn from samples.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.language import LanguageFilters, build_filters
+from campusflow.llm.language import LanguageFilters, build_filters, learn_languages
 from campusflow.llm.texts import blocks, sample_groups, with_text_column, word_hashes
 from campusflow.sources.tables import read_table
 
@@ -29,6 +31,8 @@ LEAST_HOLDERS = 3
 ALARM_WEIGHT = 5
 # Fewest labelled texts of each label for a language to get a threshold of its own.
 LEAST_TEXTS = 20
+# Labelled texts are counted by logit in bins of this width, up to a logit of this size.
+BIN_WIDTH, MOST_LOGIT = 1 / 64, 64
 
 # Upper case becomes lower case and ASCII punctuation becomes a space.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -92,21 +96,28 @@ def _log_odds(samples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray
     return common, (ratio[1] - ratio[0]) * certainty
 
 
-def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """A point in the widest range of thresholds that errs least, on the side of the toxic texts."""
-    order = np.argsort(logits)
-    values, sorted_labels = logits[order], labels[order]
-    missed = np.concatenate([[0], np.cumsum(sorted_labels)]) / max(1, labels.sum())
-    alarms = 1 - np.concatenate([[0], np.cumsum(1 - sorted_labels)]) / max(1, (1 - labels).sum())
+def _best_threshold(counts: np.ndarray) -> float:
+    """A point in the widest range of thresholds that errs least, on the side of the toxic texts.
+
+    ``counts`` has a row for each bin of logits, with its texts of label 0 and of label 1.
+    """
+    used = np.flatnonzero(counts.sum(axis=1))
+    clean, toxic = counts[used].T
+    missed = np.concatenate([[0], np.cumsum(toxic)]) / max(1, toxic.sum())
+    alarms = 1 - np.concatenate([[0], np.cumsum(clean)]) / max(1, clean.sum())
     errors = missed + ALARM_WEIGHT * alarms
-    edges = np.concatenate([[values[0] - 1], values, [values[-1] + 1]])
-    widths = np.where(errors <= errors.min() + 1e-9, np.diff(edges), -1)
-    best = int(np.argmax(widths))
-    return float(0.35 * edges[best] + 0.65 * edges[best + 1])
+    starts = used * BIN_WIDTH - MOST_LOGIT
+    lows = np.concatenate([[starts[0] - 1], starts + BIN_WIDTH])
+    highs = np.concatenate([starts, [starts[-1] + BIN_WIDTH + 1]])
+    best = int(np.argmax(np.where(errors <= errors.min() + 1e-9, highs - lows, -1)))
+    return float(0.35 * lows[best] + 0.65 * highs[best])
 
 
-def train(texts: list[str], labels: list[int], languages: list[str | None], seed: int = 0) -> ToxicityModel:
-    """Fit the network to texts labelled 0 or 1.  Without texts of both labels all scores are near 0."""
+def train(texts: list[str], labels: list[int], languages: Sequence[str | None] = (), seed: int = 0) -> ToxicityModel:
+    """Fit the network to texts labelled 0 or 1.  Without texts of both labels all scores are near 0.
+
+    The threshold is at even odds for all languages until ``calibrate`` sets others.
+    """
     random = np.random.default_rng(seed)
     normal = lambda *shape: random.normal(0, 0.3, shape).astype(np.float32)
     by_language: dict[str, list[str]] = {}
@@ -142,7 +153,7 @@ def train(texts: list[str], labels: list[int], languages: list[str | None], seed
                 square += step**2
                 w -= RATE * step / np.sqrt(square)
             model.embeddings[0] = 0
-    _calibrate(model, texts, y)
+    model.thresholds = {"": 0.0}
     return model
 
 
@@ -166,28 +177,46 @@ def _add_gradient(model: ToxicityModel, rows: np.ndarray, label: int, importance
             np.add.at(embedding_step, words, (model.filters[k][i] * back[k]).T)
 
 
-def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray) -> None:
-    """Set the threshold of each language with enough texts of both labels, and one for the rest."""
-    logits = model.logits(texts)
-    told = np.array([model.languages.predict(t)[0] for t in texts])
-    model.thresholds = {"": _best_threshold(logits, labels)}
+def calibrate(model: ToxicityModel, documents: DataFrame, labels: DataFrame) -> None:
+    """Set the threshold of each language with enough texts of both labels, and one for the rest.
+
+    Texts are scored where they lie and only their language and bin of logits meet the
+    labels, so no text is shuffled; counts by language, label and bin are gathered.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    last = int(2 * MOST_LOGIT / BIN_WIDTH) - 1
+
+    def place(texts: list[str]) -> pa.Array:
+        bins = np.clip((shared.value.logits(texts) + MOST_LOGIT) // BIN_WIDTH, 0, last)
+        told = [shared.value.languages.predict(t)[0] for t in texts]
+        return pa.StructArray.from_arrays([pa.array(told, pa.string()), pa.array(bins, pa.int32(), safe=False)], ["lang", "bin"])
+
+    placed = with_text_column(documents.select("doc_id", "text"), "place", place, "struct<lang:string,bin:int>").drop("text")
+    judged = placed.join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    counts: dict[str, np.ndarray] = {}
+    for language, position, label, count in judged.groupBy("place.lang", "place.bin", "toxic").count().collect():
+        counts.setdefault(language, np.zeros((last + 1, 2), np.int64))[position, label] = count
+    model.thresholds = {"": _best_threshold(sum(counts.values()))}
     for language in model.languages.languages:
-        own = told == language
-        if np.bincount(labels[own], minlength=2).min() >= LEAST_TEXTS:
-            model.thresholds[language] = _best_threshold(logits[own], labels[own])
+        if language in counts and counts[language].sum(axis=0).min() >= LEAST_TEXTS:
+            model.thresholds[language] = _best_threshold(counts[language])
 
 
-def learn_toxicity(labelled: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
-    """Train on about ``texts_per_label`` rows of each label, chosen by hash of ``doc_id``.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
+    """Train on about ``texts_per_label`` rows of each label, chosen by hash of ``doc_id``, and calibrate on all rows.
 
-    ``labelled`` has ``doc_id``, ``text``, ``lang`` and ``toxic`` (0 or 1); rows without a
-    text or label are left out.
+    ``documents`` has ``doc_id``, ``text`` and ``lang``, ``labels`` has ``doc_id`` and ``toxic``
+    (0 or 1); rows without a text or label are left out.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)")
-    picked = sample_groups(rows, "toxic", texts_per_label, "doc_id", "text")
-    found = sorted((tuple(r) for r in picked.select("text", F.col("toxic").cast("int"), "lang").toLocalIterator()), key=lambda r: r[:2])
-    texts, labels, languages = map(list, zip(*found)) if found else ([], [], [])
-    return train(texts, labels, languages)
+    documents, labels = documents.where("text is not null"), labels.where("toxic in (0, 1)")
+    picked = sample_groups(documents.join(labels, "doc_id"), "toxic", texts_per_label, "doc_id", "text")
+    found = sorted(tuple(r) for r in picked.select("text", F.col("toxic").cast("int")).toLocalIterator())
+    texts, toxic = map(list, zip(*found)) if found else ([], [])
+    model = train(texts, toxic)
+    if len(set(toxic)) == 2:
+        model.languages = learn_languages(documents)
+        calibrate(model, documents, labels)
+    return model
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -204,7 +233,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(documents.where(~held_out).join(labels, "doc_id"))
+    model = learn_toxicity(documents.where(~held_out), labels)
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")

@@ -23,8 +23,8 @@ from campusflow.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity stays under 0.5, by a classifier trained on the labelled ones."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    labelled = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
-    scored = score_toxicity(docs, learn_toxicity(labelled), into="_toxicity")
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    scored = score_toxicity(docs, learn_toxicity(documents, labels), into="_toxicity")
     return scored.where("_toxicity < 0.5").drop("_toxicity")
 
 
