@@ -5,9 +5,10 @@ other, so regions around arbitrary pivots would overlap completely.  Regions are
 therefore opened by shingles: a text lies in the region of each of its rarest shingles,
 as many as two similar texts need to be sure to meet.  In every region the text that is
 most central becomes the pivot, and each other text is compared with one pivot.  Texts
-linked to a pivot form a cell.  The join then recurses into what is left: members of
-different cells, as far as sizes, places of the shared shingle and the triangle inequality
-around their pivot allow them to be similar.
+linked to a pivot form a cell.  There is one such pass.  What is left is compared pair by
+pair: members of different cells in a region, as far as sizes, places of the shared shingle
+and the triangle inequality around their pivot allow them to be similar.  A region of many
+texts that are alike but not similar enough to link thus gives pairs by the square of its size.
 """
 
 from __future__ import annotations
