@@ -3,7 +3,8 @@
 Items are grouped by size.  Each keeps a bottom-k MinHash sketch: its shingles with the
 smallest hashes.  k follows from the size so that a document which contains enough of
 the item must hold one of them.  Documents are therefore searched for sketch shingles
-only, and a hit is then verified by exact shingle containment.
+only, and a hit is then verified by exact shingle containment.  An item of fewer than
+five words is one shingle, so it is found only in documents of just the same words.
 """
 
 from __future__ import annotations
