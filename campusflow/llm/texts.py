@@ -87,17 +87,23 @@ def sample_groups(df: DataFrame, group: str, size: int, *keys: str) -> DataFrame
     return df.where(chosen).limit(2 * size * max(1, len(counts)))
 
 
+def bitmap(slots: DataFrame, size: int = SIEVE_BITS) -> np.ndarray:
+    """``size`` bits as bytes, lowest bit first, with those set that the one column of ``slots`` numbers from 0."""
+    slot = F.col(slots.columns[0]) + 1
+    pages = slots.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    bits = np.zeros(size // 8, dtype=np.uint8)
+    for page, content in pages.collect():
+        bits[(page - 1) * len(content) : page * len(content)] = np.frombuffer(content, dtype=np.uint8)
+    return bits
+
+
 def sieve(df: DataFrame, column: Column, wanted: DataFrame) -> DataFrame:
     """``df`` without most rows whose 64-bit ``column`` is not among the hashes in ``wanted``.
 
     ``wanted`` has one column.  Its hashes travel as a bitmap of ``SIEVE_BITS`` bits whatever
     their number, so some other rows pass too.  Use before a join, to shuffle less.
     """
-    slot = F.pmod(F.col(wanted.columns[0]), F.lit(SIEVE_BITS)) + 1
-    pages = wanted.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
-    bits = np.zeros(SIEVE_BITS // 8, dtype=np.uint8)
-    for page, content in pages.collect():
-        bits[(page - 1) * len(content) : page * len(content)] = np.frombuffer(content, dtype=np.uint8)
+    bits = bitmap(wanted.select(F.pmod(F.col(wanted.columns[0]), F.lit(SIEVE_BITS)).alias("slot")))
     shared = df.sparkSession.sparkContext.broadcast(bits)
 
     @F.arrow_udf("boolean")
