@@ -13,44 +13,81 @@ prefixes through when it fills up; the last level counts whole terms, so results
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from zlib import crc32
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.texts import bitmap, bound_batches, stored
+from campusflow.llm.texts import bitmap, blocks, bound_batches, mix, stored
 from campusflow.sources.tables import read_table
 
-TERM = re.compile(rb"[a-z\x80-\xff]+")
-LEVELS = (4, 8, 16)
+LEVELS = (4, 8)
 # Bits that stand for the surviving prefixes of one level: 16 MB.
 FILTER_BITS = 1 << 27
+_IN_TERM = np.zeros(256, dtype=bool)
+_IN_TERM[ord("a") : ord("z") + 1] = True
+_IN_TERM[128:] = True
 SCALE = 1_000_000_000
 
 
+@cache
+def _weights(size: int) -> np.ndarray:
+    return np.random.default_rng(12).integers(0, 1 << 63, (2, size), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+class Terms:
+    """All terms of a lower-case text, with hashes of their prefixes."""
+
+    def __init__(self, text: bytes):
+        codes = np.frombuffer(text, dtype=np.uint8)
+        inside = np.zeros(len(codes) + 2, dtype=np.int8)
+        inside[1:-1] = _IN_TERM[codes]
+        edges = np.flatnonzero(np.diff(inside))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.sizes = self.ends - self.starts
+        # Bytes of all terms side by side, each times a weight that depends on its place in the term.
+        self.first = np.cumsum(self.sizes) - self.sizes
+        place = np.arange(self.sizes.sum()) - np.repeat(self.first, self.sizes)
+        weights = _weights(1 << min(20, int(place.max(initial=0)).bit_length()))
+        weighted = weights[:, place % weights.shape[1]] * (codes[_IN_TERM[codes]].astype(np.uint64) + np.uint64(1))
+        self.sums = np.zeros((2, len(place) + 1), dtype=np.uint64)
+        np.cumsum(weighted, axis=1, out=self.sums[:, 1:])
+
+    def prefixes(self, length: int | None, second: bool = False) -> np.ndarray:
+        """64-bit hash of the first ``length`` bytes of each term, or of the whole term."""
+        sizes = self.sizes if length is None else np.minimum(self.sizes, length)
+        sums = self.sums[int(second)]
+        return mix(sums[self.first + sizes] - sums[self.first])
+
+
 class Survivors:
-    """The (language, prefix) pairs of one level that occur in enough documents, and perhaps a few others."""
+    """The prefixes of one level that occur in enough documents of a language, and perhaps a few others."""
 
-    def __init__(self, length: int, bits: np.ndarray):
+    def __init__(self, length: int | None, bits: np.ndarray):
         self.length, self.bits = length, bits
 
-    def holds(self, lang: bytes, term: bytes) -> bool:
-        slot = crc32(term[: self.length], crc32(lang + b"\0")) % FILTER_BITS
-        return bool(self.bits[slot >> 3] >> (slot & 7) & 1)
+    def hold(self, terms: Terms, langs: np.ndarray) -> np.ndarray:
+        """For each term whether its prefix survived; ``langs`` has the hash of the term's language."""
+        slots = mix(terms.prefixes(self.length) + langs) % np.uint64(FILTER_BITS)
+        return (self.bits[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def document_terms(batch: pa.RecordBatch) -> Iterator[tuple[bytes, bytes, list[bytes]]]:
-    """Language, source and all terms of each document of ``batch`` (lang, source, text)."""
-    for lang, source, text in zip(*(column.cast(pa.binary()) for column in batch.columns)):
-        yield lang.as_py(), source.as_py(), TERM.findall(text.as_py().lower())
+def term_blocks(lang: np.ndarray, texts: list[bytes], known: Survivors | None) -> Iterator[tuple]:
+    """Blocks of neighbouring documents: the first one, the joined text, its terms, which of them
+    have a surviving prefix, the language hash of each, and the number of terms before each document.
+    """
+    for first, last, joined, offsets in blocks(texts):
+        terms = Terms(joined)
+        edges = np.append(np.searchsorted(terms.starts, offsets), len(terms.starts))
+        langs = np.repeat(lang[first:last], np.diff(edges))
+        alive = np.ones(len(langs), dtype=bool) if known is None else known.hold(terms, langs)
+        yield first, joined, terms, alive, langs, edges
 
 
-def surviving_prefixes(texts: DataFrame, length: int, threshold: int, before: Survivors | None) -> Survivors:
+def surviving_prefixes(texts: DataFrame, length: int | None, threshold: int, before: Survivors | None) -> Survivors:
     """The prefixes of up to ``length`` bytes that begin a term in ``threshold`` documents of a language.
 
     Terms whose shorter prefix is not in ``before`` are passed over.
@@ -59,21 +96,19 @@ def surviving_prefixes(texts: DataFrame, length: int, threshold: int, before: Su
 
     def count(batches):
         for batch in batches:
-            documents = defaultdict(Counter)
-            prefixes = defaultdict(dict)
-            for lang, _, terms in document_terms(batch):
-                own, cut = set(terms), prefixes[lang]
-                for term in own - cut.keys():
-                    cut[term] = term[:length] if known.value is None or known.value.holds(lang, term) else b""
-                documents[lang].update(set(map(cut.__getitem__, own)))
-            rows = [(lang, prefix, n) for lang, counts in documents.items() for prefix, n in counts.items() if prefix]
-            langs, found, counts = zip(*rows) if rows else ((), (), ())
-            arrays = [pa.array(langs, pa.binary()), pa.array(found, pa.binary()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, ["lang", "prefix", "n"])
-
-    counted = texts.mapInArrow(count, "lang binary, prefix binary, n bigint").groupBy("lang", "prefix").agg(F.sum("n").alias("n"))
-    name = F.concat("lang", F.lit(b"\0"), "prefix")
-    slots = counted.where(F.col("n") >= threshold).select((F.crc32(name) % FILTER_BITS).alias("slot"))
+            lang = batch.column("lang_hash").to_numpy().astype(np.uint64)
+            raw = [text.encode().lower() for text in batch.column("text").to_pylist()]
+            found = [np.empty(0, dtype=np.uint64)]
+            for _, _, terms, alive, langs, edges in term_blocks(lang, raw, known.value):
+                keys = mix(terms.prefixes(length) + langs)
+                found += [np.unique(keys[a:b][alive[a:b]]) for a, b in zip(edges[:-1], edges[1:])]
+            prefixes, documents = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(prefixes.view(np.int64)), pa.array(documents)], ["prefix", "n"])
+
+    columns = texts.select(F.xxhash64("lang").alias("lang_hash"), "text")
+    counted = columns.mapInArrow(count, "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
+    # The lowest bits of a hash are the same whether it is read as signed or not.
+    slots = counted.where(F.col("n") >= threshold).select(F.col("prefix").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot"))
     return Survivors(length, bitmap(slots, FILTER_BITS))
 
 
@@ -85,29 +120,39 @@ def kept_terms(texts: DataFrame, threshold: int, levels: tuple[int, ...] = LEVEL
     """
     bound_batches(texts)
     level = None
-    for length in levels:
+    for length in (*levels, None):
         level = surviving_prefixes(texts, length, threshold, level)
     known = texts.sparkSession.sparkContext.broadcast(level)
 
     def count(batches):
         for batch in batches:
-            total, documents = defaultdict(Counter), defaultdict(Counter)
-            for lang, source, terms in document_terms(batch):
-                total[lang, source].update(terms)
-                documents[lang, source].update(set(terms))
-            rows = [
-                (lang, source, term, n, documents[lang, source][term])
-                for (lang, source), counts in total.items()
-                for term, n in counts.items()
-                if known.value is None or known.value.holds(lang, term)
-            ]
-            columns = zip(*rows) if rows else [()] * 5
-            kinds = [pa.string()] * 3 + [pa.int64()] * 2
-            arrays = [pa.array(values, pa.binary() if kind == pa.string() else kind).cast(kind) for values, kind in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays(arrays, ["lang", "source", "term", "n", "documents"])
+            # Documents of one source lie side by side, so that a source's terms are added up here.
+            table = batch.to_pandas().sort_values(["lang", "source"], kind="stable", ignore_index=True)
+            change = (table["lang"] != table["lang"].shift()) | (table["source"] != table["source"].shift())
+            group = change.cumsum().to_numpy()
+            raw = [text.encode().lower() for text in table["text"]]
+            for first, joined, terms, alive, _, edges in term_blocks(table["lang_hash"].to_numpy().astype(np.uint64), raw, known.value):
+                used = np.flatnonzero(alive)
+                document = first + np.searchsorted(edges, used, side="right") - 1
+                keys, check = terms.prefixes(None)[used], terms.prefixes(None, second=True)[used]
+                order = np.lexsort((document, check, keys, group[document]))
+                used, document, keys, check = used[order], document[order], keys[order], check[order]
+                own = group[document]
+                differs = lambda *columns: np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[: len(used)]
+                new_term = differs(own, keys, check)
+                begins = np.flatnonzero(new_term)
+                documents = np.add.reduceat((new_term | differs(document)).astype(np.int64), begins) if len(begins) else begins
+                places = used[begins]
+                rows = table.iloc[document[begins]]
+                names = [joined[a:b].decode() for a, b in zip(terms.starts[places], terms.ends[places])]
+                counts = np.diff(np.append(begins, len(used)))
+                arrays = [pa.array(rows["lang"], pa.string()), pa.array(rows["source"], pa.string()), pa.array(names, pa.string())]
+                arrays += [pa.array(counts, pa.int64()), pa.array(documents, pa.int64())]
+                yield pa.RecordBatch.from_arrays(arrays, ["lang", "source", "term", "n", "documents"])
 
     schema = "lang string, source string, term string, n bigint, documents bigint"
-    counted = texts.mapInArrow(count, schema).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counted = texts.withColumn("lang_hash", F.xxhash64("lang")).mapInArrow(count, schema).groupBy("lang", "source", "term")
+    counted = counted.agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     everywhere = Window.partitionBy("lang", "term")
     whole = counted.withColumns({"_documents": F.sum("documents").over(everywhere), "n_lang": F.sum("n").over(everywhere)})
     return stored(whole.where(F.col("_documents") >= threshold).select("lang", "source", "term", "n", "n_lang"), "kept-terms")

@@ -112,7 +112,7 @@ def plain_audit(rows: list[tuple], threshold: int, top: int) -> list[tuple]:
     return sorted(found)
 
 
-@pytest.mark.parametrize("levels", [(4, 8, 16), (1, 2), ()])
+@pytest.mark.parametrize("levels", [(4, 8), (1, 2, 12), ()])
 def test_divergence_equals_a_plain_computation(spark, levels):
     """Terms that share prefixes, long terms, nulls, repeated rows, and sources without any term."""
     picked = random.Random(2)
