@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from campusflow.llm.texts import bitmap, blocks, bound_batches, mix, stored
 from campusflow.sources.tables import read_table
 
-LEVELS = (4, 8)
+LEVELS = (6,)
 # Bits that stand for the surviving prefixes of one level: 16 MB.
 FILTER_BITS = 1 << 27
 _IN_TERM = np.zeros(256, dtype=bool)
@@ -39,9 +39,9 @@ def _weights(size: int) -> np.ndarray:
 
 
 class Terms:
-    """All terms of a lower-case text, with hashes of their prefixes."""
+    """All terms of a lower-case text, with one or two independent hashes of their prefixes."""
 
-    def __init__(self, text: bytes):
+    def __init__(self, text: bytes, hashes: int = 1):
         codes = np.frombuffer(text, dtype=np.uint8)
         inside = np.zeros(len(codes) + 2, dtype=np.int8)
         inside[1:-1] = _IN_TERM[codes]
@@ -52,14 +52,17 @@ class Terms:
         self.first = np.cumsum(self.sizes) - self.sizes
         place = np.arange(self.sizes.sum()) - np.repeat(self.first, self.sizes)
         weights = _weights(1 << min(20, int(place.max(initial=0)).bit_length()))
-        weighted = weights[:, place % weights.shape[1]] * (codes[_IN_TERM[codes]].astype(np.uint64) + np.uint64(1))
-        self.sums = np.zeros((2, len(place) + 1), dtype=np.uint64)
-        np.cumsum(weighted, axis=1, out=self.sums[:, 1:])
-
-    def prefixes(self, length: int | None, second: bool = False) -> np.ndarray:
+        place &= weights.shape[1] - 1
+        codes = codes[inside[1:-1].view(bool)].astype(np.uint64)
+        codes += np.uint64(1)
+        self.sums = np.zeros((hashes, len(place) + 1), dtype=np.uint64)
+        for own, sums in zip(weights, self.sums):
+            np.cumsum(own[place] * codes, out=sums[1:])
+
+    def prefixes(self, length: int | None, which: int = 0) -> np.ndarray:
         """64-bit hash of the first ``length`` bytes of each term, or of the whole term."""
         sizes = self.sizes if length is None else np.minimum(self.sizes, length)
-        sums = self.sums[int(second)]
+        sums = self.sums[which]
         return mix(sums[self.first + sizes] - sums[self.first])
 
 
@@ -75,12 +78,12 @@ class Survivors:
         return (self.bits[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def term_blocks(lang: np.ndarray, texts: list[bytes], known: Survivors | None) -> Iterator[tuple]:
+def term_blocks(lang: np.ndarray, texts: list[bytes], known: Survivors | None, hashes: int = 1) -> Iterator[tuple]:
     """Blocks of neighbouring documents: the first one, the joined text, its terms, which of them
     have a surviving prefix, the language hash of each, and the number of terms before each document.
     """
     for first, last, joined, offsets in blocks(texts):
-        terms = Terms(joined)
+        terms = Terms(joined, hashes)
         edges = np.append(np.searchsorted(terms.starts, offsets), len(terms.starts))
         langs = np.repeat(lang[first:last], np.diff(edges))
         alive = np.ones(len(langs), dtype=bool) if known is None else known.hold(terms, langs)
@@ -131,11 +134,12 @@ def kept_terms(texts: DataFrame, threshold: int, levels: tuple[int, ...] = LEVEL
             change = (table["lang"] != table["lang"].shift()) | (table["source"] != table["source"].shift())
             group = change.cumsum().to_numpy()
             raw = [text.encode().lower() for text in table["text"]]
-            for first, joined, terms, alive, _, edges in term_blocks(table["lang_hash"].to_numpy().astype(np.uint64), raw, known.value):
+            for first, joined, terms, alive, _, edges in term_blocks(table["lang_hash"].to_numpy().astype(np.uint64), raw, known.value, 2):
                 used = np.flatnonzero(alive)
                 document = first + np.searchsorted(edges, used, side="right") - 1
-                keys, check = terms.prefixes(None)[used], terms.prefixes(None, second=True)[used]
-                order = np.lexsort((document, check, keys, group[document]))
+                keys, check = terms.prefixes(None)[used], terms.prefixes(None, which=1)[used]
+                # Equal terms of one source become neighbours, in the order of their documents.
+                order = np.argsort(mix(keys + group[document].astype(np.uint64)), kind="stable")
                 used, document, keys, check = used[order], document[order], keys[order], check[order]
                 own = group[document]
                 differs = lambda *columns: np.append(True, np.any([c[1:] != c[:-1] for c in columns], axis=0))[: len(used)]
