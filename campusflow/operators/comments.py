@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import epoch_text
-from campusflow.operators.common import SCAN_BLOCK, blocked_running_sum
+from campusflow.operators.common import SCAN_BLOCK, blocked_running_sum, snapshot
 from campusflow.operators.logs import approx_distinct
 
 DEFAULT_TZ = "Asia/Shanghai"
@@ -388,3 +388,35 @@ def repeated_comments(roots: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("page")).alias("pages"))
         .where(F.col("n") > 1)
     )
+
+
+def thread_texts(threads: DataFrame) -> DataFrame:
+    """``oid, text``: the content of every comment and of every reply kept with it."""
+    replies = F.transform("sub_comments", lambda reply: reply["content"])
+    return threads.select("oid", F.explode(F.concat(F.array("content"), replies)).alias("text")).where("text IS NOT NULL")
+
+
+def terms_of(text: Column) -> Column:
+    """Distinct terms of a text: runs of ASCII letters and digits in lower case, and pairs of Chinese characters.
+
+    Chinese is written without spaces, so every two neighbours count as a term; all other
+    characters only separate.
+    """
+    words = F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), F.lit(0))
+    # The look-ahead finds a pair at every character, so pairs overlap.
+    pairs = F.regexp_extract_all(text, F.lit(r"(?=([\u4E00-\u9FFF]{2}))"), F.lit(1))
+    return F.array_distinct(F.concat(F.transform(words, F.lower), pairs))
+
+
+def comment_terms(texts: DataFrame) -> DataFrame:
+    """``oid, term, n_texts, n_videos, score`` for every term of the ``oid, text`` rows.
+
+    The score rises with the video's texts that hold the term and falls with the number of
+    videos that have it: n_texts * ln(1 + videos / n_videos).
+    """
+    per_video = texts.select("oid", F.explode(terms_of(F.col("text"))).alias("term"))
+    counted = snapshot(per_video.groupBy("oid", "term").agg(F.count(F.lit(1)).alias("n_texts")), "terms")
+    spread = snapshot(counted.groupBy("term").agg(F.count(F.lit(1)).alias("n_videos")), "term-videos")
+    videos = texts.select("oid").distinct().count()
+    score = F.col("n_texts") * F.log(1 + F.lit(videos) / F.col("n_videos"))
+    return counted.join(spread, "term").select("oid", "term", "n_texts", "n_videos", score.alias("score"))

@@ -286,3 +286,56 @@ def late_files(files: DataFrame, window_days: int = 10) -> DataFrame:
         F.date_add("day", 1).alias("first_window_end"),
         F.date_add("day", window_days).alias("last_window_end"),
     )
+
+
+def login_sessions(users: DataFrame, pause: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """``site, user, start_ts, end_ts, n_rows``: each user's rows, split where nothing follows within ``pause``.
+
+    ``users`` has ``site, user, path, row_no`` and the row's time ``ts``; rows without user
+    or time are left out.  Sessions are first formed inside each day, so that a user with
+    very many rows is spread over tasks.  Only the first and last session of a day can
+    touch another day; these few are then joined in order.
+    """
+    rows = landed_once(users.select("site", "user", "path", "row_no", "ts"))
+    rows = rows.where(F.col("user").isNotNull() & F.col("ts").isNotNull()).withColumn("_day", F.to_date("ts"))
+    keys = ["site", "user", "_day"]
+    in_day = Window.partitionBy(*keys).orderBy("ts")
+    rows = rows.withColumn("_new", _begins_session(F.col("ts"), F.lag("ts").over(in_day), pause))
+    rows = rows.withColumn("_no", F.sum("_new").over(in_day))
+    formed = rows.groupBy(*keys, "_no").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_rows")
+    )
+    last = F.max("_no").over(Window.partitionBy(*keys))
+    formed = snapshot(formed.withColumn("_edge", (F.col("_no") == 1) | (F.col("_no") == last)), "day-sessions")
+
+    over_days = Window.partitionBy("site", "user").orderBy("start_ts")
+    edges = formed.where("_edge").withColumn("_new", _begins_session(F.col("start_ts"), F.lag("end_ts").over(over_days), pause))
+    edges = edges.withColumn("_no", F.sum("_new").over(over_days))
+    joined = edges.groupBy("site", "user", "_no").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_rows").alias("n_rows")
+    )
+    return joined.drop("_no").unionByName(formed.where("NOT _edge").drop("_day", "_no", "_edge"))
+
+
+def _begins_session(start: Column, end_before: Column, pause: dt.timedelta) -> Column:
+    """1 where a new session begins, else 0."""
+    return F.when(start <= end_before + F.lit(pause), 0).otherwise(1)
+
+
+def missing_days(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """``site, first_day, last_day, days``: runs of days from ``start`` to ``end`` without any row of the site.
+
+    A gap lies between two neighbouring days with rows, or between one and an end of the span.
+    """
+    one = dt.timedelta(days=1)
+    inside = F.col("day").between(F.lit(start), F.lit(end))
+    present = rows.select("site", "day").where(inside).distinct()
+    ends = rows.select("site").distinct().select("site", F.explode(F.array(F.lit(start - one), F.lit(end + one))).alias("day"))
+    following = F.lead("day").over(Window.partitionBy("site").orderBy("day"))
+    gaps = present.unionByName(ends).withColumn("_next", following).where(F.datediff("_next", "day") > 1)
+    return gaps.select(
+        "site",
+        F.date_add("day", 1).alias("first_day"),
+        F.date_sub("_next", 1).alias("last_day"),
+        (F.datediff("_next", "day") - 1).cast("long").alias("days"),
+    )

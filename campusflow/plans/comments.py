@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from campusflow.operators import comments as C
 from campusflow.operators.common import snapshot
-from campusflow.session import temporary_tables
-from campusflow.sinks.files import write_comments_csv, write_partitioned
+from campusflow.session import fresh_dir, temporary_tables
+from campusflow.sinks.files import read_comments_csv, write_comments_csv, write_partitioned
 from campusflow.sources.tables import read_table
 from campusflow.streaming.store import read_output, touched_keys
 
@@ -142,6 +142,18 @@ def repeated_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.repeated_comments(_tables(spark, data_dir)["root_comments"])
 
 
+def comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What viewers of each video write about: terms of its comments, scored against all other videos."""
+    return C.comment_terms(snapshot(C.thread_texts(_tables(spark, data_dir)["comment_threads"]), "texts"))
+
+
+def comment_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment threads of each video written as CSV files, and the records read back from them."""
+    folder = fresh_dir(spark, "comments-csv")
+    write_comments_csv(_tables(spark, data_dir)["comment_threads"], folder)
+    return read_comments_csv(spark, folder)
+
+
 def run_comment_export(
     spark: SparkSession, data_dir: str, out_dir: str, tz: str = DEFAULT_TZ, cap: int = DEFAULT_CAP
 ) -> dict[str, str]:
@@ -154,7 +166,7 @@ def run_comment_export(
     }
     with temporary_tables(spark):
         t = _tables(spark, data_dir, tz, cap)
-        write_comments_csv(t["comment_threads"], paths["comment_csv_export"], mode="overwrite")
+        write_comments_csv(t["comment_threads"], paths["comment_csv_export"])
         t["page_validity"].write.mode("overwrite").parquet(paths["page_validity"])
         t["comment_totals"].write.mode("overwrite").parquet(paths["comment_totals"])
     return paths

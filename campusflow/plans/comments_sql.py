@@ -166,3 +166,25 @@ REPEATED_COMMENTS = _BASE + """
 SELECT oid, rpid, count(*)::BIGINT AS n, list_sort(list_distinct(list(page)))::INT[] AS pages
 FROM roots GROUP BY oid, rpid HAVING count(*) > 1
 """
+
+COMMENT_TERMS = _BASE + r"""
+, texts AS (
+    SELECT row_number() OVER () AS id, oid, text
+    FROM (SELECT oid, content AS text FROM threads
+          UNION ALL SELECT oid, unnest(list_transform(sub_comments, lambda r: r.content)) FROM threads)
+    WHERE text IS NOT NULL
+), terms AS (
+    SELECT id, oid, lower(unnest(regexp_extract_all(text, '[A-Za-z0-9]+'))) AS term FROM texts
+    UNION SELECT id, oid, unnest(list_filter(list_transform(range(1, length(text)), lambda i: substring(text, i, 2)),
+                                             lambda p: regexp_full_match(p, '[\x{4E00}-\x{9FFF}]{2}'))) FROM texts
+), counts AS (SELECT oid, term, count(*) AS n_texts FROM terms GROUP BY oid, term),
+spread AS (SELECT term, count(*) AS n_videos FROM counts GROUP BY term)
+SELECT oid, term, n_texts, n_videos, n_texts * ln(1 + (SELECT count(DISTINCT oid) FROM texts) / n_videos) AS score
+FROM counts JOIN spread USING (term)
+"""
+
+COMMENT_CSV_EXPORT = _BASE + """
+SELECT oid, "user", content, like_count, time, len(sub_comments)::INT AS reply_count,
+       to_json(sub_comments)::VARCHAR AS replies_json
+FROM threads
+"""

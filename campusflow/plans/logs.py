@@ -11,11 +11,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import logs as L
-from campusflow.sinks.files import write_partitioned, write_text_per_key
+from campusflow.sinks.files import write_text_per_key
+from campusflow.sinks.merged_log import write_merged_log
 from campusflow.sources.tables import read_table
 
 AS_OF = dt.date(2025, 1, 20)
 WINDOW_DAYS = 10
+SPAN_START = dt.date(2024, 9, 2)
+SPAN_END = dt.date(2025, 1, 19)
 
 ROW_COLUMNS = ["site", "day", "path", "row_no", "landed_at", "header", "cells"]
 
@@ -93,18 +96,28 @@ def late_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_files(files, WINDOW_DAYS)
 
 
+def login_sessions(spark: SparkSession, data_dir: str, pause: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Sessions of each site's users: log rows with no more than ``pause`` between neighbours."""
+    rows = L.with_user_by_header(_log_rows(spark, data_dir))
+    return L.login_sessions(rows.withColumn("ts", L.parse_log_time(L.cell_by_name(L.TIME_HEADER))), pause)
+
+
+def missing_log_days(spark: SparkSession, data_dir: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
+    """Runs of days on which a site has no log rows, so that counts over them are too low."""
+    return L.missing_days(read_table(spark, data_dir, "log_rows"), start, end)
+
+
 def run_login_analysis(
     spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = AS_OF, days: int = WINDOW_DAYS
 ) -> dict[str, str]:
     """The whole login analysis for one window, written under ``out_dir``.
 
-    The merged log uses the layout of all files of a site, so that runs over different
-    windows agree.  Writes the load audit of the window's files, the merged log of the window
+    The merged log is read with :func:`campusflow.sinks.merged_log.read_merged_log`, which
+    gives all days one layout, also those of earlier runs.  Writes the load audit of the window's files, the merged log of the window
     (partitioned by site and day, a rerun replacing only those partitions), the counts
     and one UTF-8 report file per site.  Returns the folder of each output.
     """
-    every = _log_rows(spark, data_dir)
-    rows = L.trailing_days(every, as_of, days)
+    rows = L.trailing_days(_log_rows(spark, data_dir), as_of, days)
     layout = L.merged_layout(rows)
     users = L.with_user_by_position(rows, layout, 1)
     counts = L.login_counts(users)
@@ -117,7 +130,7 @@ def run_login_analysis(
         "login_report": f"{out}/login_report",
     }
     L.rows_per_file(rows).write.mode("overwrite").parquet(paths["rows_per_file"])
-    write_partitioned(L.aligned_rows(rows, L.merged_layout(every)), paths["merged_log"], ["site", "day"])
+    write_merged_log(rows, paths["merged_log"])
     counts.write.mode("overwrite").parquet(paths["login_activity"])
     write_text_per_key(L.report_lines(counts, totals), paths["login_report"], "site", "line_no", "line")
     return paths

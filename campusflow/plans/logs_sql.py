@@ -132,3 +132,34 @@ SELECT path, site, day, landed_at, floor(late / 86400)::INT AS days_late,
        CAST(day + 1 AS DATE) AS first_window_end, CAST(day + 10 AS DATE) AS last_window_end
 FROM g WHERE late >= 86400
 """
+
+LOGIN_SESSIONS = """
+WITH t AS (
+    SELECT DISTINCT site, path, row_no, cells[list_position(header, '用户名')] AS "user",
+           cells[list_position(header, '操作时间')] AS tx FROM log_rows
+), p AS (
+    SELECT site, "user",
+           try_strptime(regexp_replace(tx, '/', '-', 'g')
+                        || CASE WHEN length(tx) - length(replace(tx, ':', '')) = 1 THEN ':00' ELSE '' END,
+                        '%Y-%m-%d %H:%M:%S') AS ts
+    FROM t
+    WHERE regexp_full_match(tx, '[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?')
+), b AS (
+    SELECT *, CASE WHEN ts <= lag(ts) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+    FROM p WHERE "user" IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY site, "user" ORDER BY ts)
+), s AS (
+    SELECT *, sum(begins) OVER (PARTITION BY site, "user" ORDER BY ts ROWS UNBOUNDED PRECEDING) AS no FROM b
+)
+SELECT site, "user", min(ts) AS start_ts, max(ts) AS end_ts, count(*)::BIGINT AS n_rows FROM s GROUP BY site, "user", no
+"""
+
+MISSING_LOG_DAYS = """
+WITH span AS (SELECT unnest(generate_series(DATE '2024-09-02', DATE '2025-01-19', INTERVAL 1 DAY))::DATE AS day),
+absent AS (
+    SELECT site, day FROM (SELECT DISTINCT site FROM log_rows), span
+    EXCEPT SELECT site, day FROM log_rows
+), runs AS (
+    SELECT site, day, day - row_number() OVER (PARTITION BY site ORDER BY day)::INT AS run FROM absent
+)
+SELECT site, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days FROM runs GROUP BY site, run
+"""

@@ -9,8 +9,9 @@ The ``run_*`` jobs take such a table, or a landing folder read by
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import folder_of
@@ -24,10 +25,10 @@ from campusflow.sources.tables import read_table
 
 SPAN_START = dt.date(2024, 9, 2)
 SPAN_END = dt.date(2025, 1, 19)
-LOG_FOLDER_MARK = "/syslog/"
-DUTY_FOLDER_MARK = "/duty/"
+LOG_FOLDER_MARK = "syslog"
+DUTY_FOLDER_MARK = "duty"
 # A duty folder .../pNN/duty/batchBBB and its school twin .../pNN/school/batchBBB are site SNNBBB.
-SITE_FOLDER = r"/p([0-9]+)/(duty|school)/batch([0-9]+)\z"
+SITE_FOLDER = r"(?:^|/)p([0-9]+)/(duty|school)/batch([0-9]+)\z"
 EXPORT_NAME = r"/timetable_([0-9]{4}-[0-9]{2}-[0-9]{2})\.xlsx\z"
 
 
@@ -37,7 +38,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _xlsx(files: DataFrame, mark: str | None = None) -> DataFrame:
     out = files.where(O.ends_with(F.col("path"), "xlsx"))
-    return out.where(F.col("path").contains(mark)) if mark else out
+    return out.where(_below(mark)) if mark else out
+
+
+def _below(folder: str) -> Column:
+    """Whether ``path`` has a folder of this name in it."""
+    return F.concat(F.lit("/"), "path").contains(f"/{folder}/")
 
 
 def _days(days: list[dt.date] | None) -> list[dt.date]:
@@ -95,7 +101,11 @@ def docx_import_tables(files: DataFrame, year: str = tt_plans.DEFAULT_YEAR) -> d
 
     Each file is decoded once.
     """
-    decoded = snapshot(_decoded_documents(files), "documents")
+    return document_tables(snapshot(_decoded_documents(files), "documents"), year)
+
+
+def document_tables(decoded: DataFrame, year: str = tt_plans.DEFAULT_YEAR) -> dict[str, DataFrame]:
+    """All import tables from decoded Word files."""
     return tt_plans.import_tables(O.document_rows(decoded), year, O.unreadable_documents(decoded))
 
 
@@ -110,7 +120,11 @@ def login_tables(files: DataFrame) -> dict[str, DataFrame]:
 
     Each file is decoded once.
     """
-    decoded = snapshot(O.decode_workbooks(_xlsx(files, LOG_FOLDER_MARK)), "workbooks")
+    return log_workbook_tables(snapshot(O.decode_workbooks(_xlsx(files, LOG_FOLDER_MARK)), "workbooks"))
+
+
+def log_workbook_tables(decoded: DataFrame) -> dict[str, DataFrame]:
+    """The tables of :func:`login_tables` from decoded log workbooks."""
     rows = O.workbook_rows(decoded).withColumn("site", folder_of(F.col("path")))
     users = L.with_user_by_position(rows, L.merged_layout(rows), 1)
     return {
@@ -137,13 +151,14 @@ def _site(path_col) -> F.Column:
     )
 
 
-def workbook_room_inputs(files: DataFrame, days: list[dt.date] | None = None) -> dict[str, DataFrame]:
+def workbook_room_inputs(files: DataFrame, days: list[dt.date] | None = None, workbooks: DataFrame | None = None) -> dict[str, DataFrame]:
     """Booking rows and source reads of the room job, from duty and school workbooks.
 
     A day belongs to a site when one of its duty workbooks has that day's sheet or its
     school folder has that day's timetable export.  The duty read succeeds when some
     duty workbook has the sheet; the timetable read when the export is loaded or empty.
-    Each file is decoded once.
+    Each file is decoded once.  ``workbooks`` may hold the decoded first sheets of the
+    files, which saves decoding the exports.
     """
     days = _days(days)
     duty_decoded = snapshot(_duty_decoded(files, days), "duty")
@@ -155,8 +170,10 @@ def workbook_room_inputs(files: DataFrame, days: list[dt.date] | None = None) ->
         .select(_site(F.col("path")).alias("site"), F.explode(O.days_of_sheet(F.col("sheet"), days)).alias("day"))
         .distinct()
     )
-    exports = _xlsx(files, "/school/").where(F.col("path").rlike(EXPORT_NAME))
-    school_decoded = snapshot(O.decode_workbooks(exports), "school")
+    is_export = _below("school") & F.col("path").rlike(EXPORT_NAME)
+    if workbooks is None:
+        workbooks = snapshot(O.decode_workbooks(_xlsx(files).where(is_export)), "school")
+    school_decoded = workbooks.where(is_export)
     export_day = F.to_date(F.regexp_extract(F.col("path"), EXPORT_NAME, 1))
     school_status = O.workbook_audit(school_decoded).select(
         _site(F.col("path")).alias("site"),
@@ -206,3 +223,34 @@ def room_operations_from_workbooks(spark: SparkSession, data_dir: str) -> DataFr
     inputs = workbook_room_inputs(_files(spark, data_dir))
     registry = read_table(spark, data_dir, "room_registry").select("site", "room", "address")
     return room_plans.operations_from(inputs["bookings"], inputs["reads"], registry)["room_operations"]
+
+
+def run_office_folder(
+    spark: SparkSession,
+    folder: str,
+    registry: DataFrame,
+    out_dir: str,
+    expected: Iterable[str] = (),
+    days: list[dt.date] | None = None,
+    year: str = tt_plans.DEFAULT_YEAR,
+) -> dict[str, str]:
+    """Run the login, room and timetable jobs from a landing folder and write all their tables.
+
+    Takes every file below ``folder``.  Also writes ``file_status``: what became of each
+    file, and of each of the ``expected`` paths (relative to the folder) that did not land.
+    Damaged files get a status and never end the job.  A rerun over the same folder leaves
+    the same tables.  Returns the folder of each output.
+    """
+    out = out_dir.rstrip("/")
+    with temporary_tables(spark):
+        listing = O.list_landed(spark, folder)
+        files = O.with_contents(listing, folder)
+        workbooks = snapshot(O.decode_workbooks(_xlsx(files)), "workbooks")
+        documents = snapshot(_decoded_documents(files), "documents")
+        wanted = spark.createDataFrame([(path,) for path in expected], "path string")
+        status = {"file_status": O.file_status(listing, workbooks, documents, wanted)}
+        logins = {"login_activity": log_workbook_tables(workbooks.where(_below(LOG_FOLDER_MARK)))["login_activity"]}
+        inputs = workbook_room_inputs(files, days, workbooks)
+        operations = room_plans.operations_from(inputs["bookings"], inputs["reads"], registry)
+        paths = room_plans.write_tables({**status, **logins, **operations}, out)
+        return paths | tt_plans.write_import(document_tables(documents, year), out)

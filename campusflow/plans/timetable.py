@@ -167,7 +167,9 @@ def write_import(t: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     t["timetable_import"].write.mode("overwrite").parquet(paths["timetable_import"])
     t["timetable_rejects"].write.mode("overwrite").parquet(paths["timetable_rejects"])
     # Documents of one name in different folders keep their folders.
-    folder = F.regexp_replace(F.regexp_extract("doc", r"^(.*/)?[^/]*$", 1), r"^/+|(^|/)\.\.(?=/)", "")
+    # The scheme and host of a full path are not part of a folder's name.
+    place = F.regexp_replace("doc", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    folder = F.regexp_replace(F.regexp_extract(place, r"^(.*/)?[^/]*$", 1), r"^/+|(^|/)\.\.(?=/)", "")
     built = workbooks(t["timetable_import"]).withColumn("name", F.concat(folder, "name"))
     write_named_files(built, paths["timetable_workbooks"]).count()
     return paths

@@ -54,6 +54,13 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def file_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system, the cluster's default one if it names none."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getRawPath().rstrip('/')}"
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder for one run of a job, inside :func:`shared_dir`."""
     base = shared_dir(spark).rstrip("/")

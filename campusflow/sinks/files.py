@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.text import replies_json
+from campusflow.operators.common import snapshot
+from campusflow.session import file_uri
+
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
@@ -52,25 +56,32 @@ CSV_OPTIONS = {
 COMMENT_CSV_HEADER = ["用户", "评论内容", "点赞数", "时间", "子评论数", "子评论"]
 
 
-def comment_csv_frame(threads: DataFrame) -> DataFrame:
-    """The export's six columns; the first name carries a byte-order mark as the file's start."""
-    from campusflow.functions.text import replies_json
+COMMENT_RECORD = "user string, content string, like_count bigint, time string, reply_count int, replies_json string, oid bigint"
 
-    names = ["﻿" + COMMENT_CSV_HEADER[0], *COMMENT_CSV_HEADER[1:]]
-    return threads.select(
-        F.col("user").alias(names[0]),
-        F.col("content").alias(names[1]),
-        F.col("like_count").alias(names[2]),
-        F.col("time").alias(names[3]),
-        F.col("reply_count").alias(names[4]),
-        replies_json(F.col("sub_comments")).alias(names[5]),
-    )
+
+def write_comments_csv(threads: DataFrame, path: str) -> None:
+    """Write the comment export to ``path``, replacing an earlier one: folder ``oid=<id>`` holds a video's files.
+
+    Files are UTF-8 with a byte-order mark, so that spreadsheets open them, and each begins
+    with the header.  Records follow page and position.  A video of very many pages is cut
+    into several files between two pages, in the order of their names.
+    """
+    names = ["\ufeff" + COMMENT_CSV_HEADER[0], *COMMENT_CSV_HEADER[1:]]
+    values = ["user", "content", "like_count", "time", "reply_count", "replies_json"]
+    # Stored first, as cutting into ranges reads the rows twice.
+    records = snapshot(threads.withColumn("replies_json", replies_json(F.col("sub_comments"))).select("oid", "page", "pos", *values), "records")
+    ordered = records.repartitionByRange("oid", "page").sortWithinPartitions("oid", "page", "pos")
+    named = ordered.select("oid", *[F.col(value).alias(name) for value, name in zip(values, names)])
+    writer = named.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("oid")
+    writer.options(**CSV_OPTIONS).csv(path)
 
 
-def write_comments_csv(threads: DataFrame, path: str, mode: str = "append") -> None:
-    """Append the comment export as UTF-8 CSV parts, each with its header, in thread order."""
-    ordered = threads.repartition("oid").sortWithinPartitions("oid", "page", "pos")
-    comment_csv_frame(ordered).write.mode(mode).options(**CSV_OPTIONS).csv(path)
+def read_comments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an export by :func:`write_comments_csv`, with the ``oid`` of their video."""
+    options = {**CSV_OPTIONS, "multiLine": "true"}
+    records = spark.read.schema(COMMENT_RECORD).options(**options).csv(path)
+    # No field is ever null, but CSV cannot tell an empty text from a missing one.
+    return records.na.fill("").select("oid", *[name for name in records.columns if name != "oid"])
 
 
 def write_named_files(df: DataFrame, folder: str, name_col: str = "name", content_col: str = "content") -> DataFrame:
@@ -78,7 +89,8 @@ def write_named_files(df: DataFrame, folder: str, name_col: str = "name", conten
 
     A name may hold folders, which are made where missing.
 
-    Uses Arrow's file systems, so ``folder`` may be local, HDFS or object storage.
+    Uses Arrow's file systems, so ``folder`` may be local, HDFS or object storage.  Without
+    a scheme it is a folder of the cluster's default file system.
     Rewriting a file of the same name replaces it, so a retried task is harmless.
     Returns a DataFrame of ``name, bytes`` that performs the writes when evaluated.
     """
@@ -87,12 +99,12 @@ def write_named_files(df: DataFrame, folder: str, name_col: str = "name", conten
     import pyarrow as pa
 
     schema = "name string, bytes long"
-    base = folder.rstrip("/")
+    base = file_uri(df.sparkSession, folder)
 
     def write(batches):
         import pyarrow.fs as pafs
 
-        fs, root = pafs.FileSystem.from_uri(base) if "://" in base else (pafs.LocalFileSystem(), base)
+        fs, root = pafs.FileSystem.from_uri(base)
         fs.create_dir(root, recursive=True)
         for batch in batches:
             names = batch.column(name_col).to_pylist()

@@ -1,7 +1,7 @@
 """Spark readers for landed Office files: listing, workbook audit and decode, Word tables.
 
-Input is a table of landed files ``path, modified, length, content`` (the shape of
-Spark's ``binaryFile`` source).  Decoding runs on the executors through
+Input is a table of landed files ``path, modified, length, content``, as :func:`read_landed`
+makes it from a folder.  Decoding runs on the executors through
 ``mapInArrow``: each task decodes the files of its partition, one file per input row,
 and emits plain rows, so Spark partitions and shuffles everything after it.
 """
@@ -9,12 +9,15 @@ and emits plain rows, so Spark partitions and shuffles everything after it.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import file_name, folder_of
+from campusflow.operators.common import snapshot
+from campusflow.session import file_uri
 
 # Output rows per Arrow batch a decoding task hands back to Spark.
 DECODE_BATCH_ROWS = 4096
@@ -47,19 +50,76 @@ DOCUMENT_SCHEMA = pa.schema(
 DOCUMENT_DDL = "doc string, kind string, table_no int, row_no int, cells array<string>"
 
 
-def read_landed(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Landed files of a folder as ``path, modified, length, content`` (binaryFile source).
+LISTING = "path string, is_folder boolean, modified timestamp, length bigint"
+# Bytes of file contents that a reading task hands over at a time; a larger file goes alone.
+READ_BYTES = 16 << 20
 
-    Note that the source skips zero-byte files and names starting with '_' or '.';
-    pass the expected paths to :func:`missing_files` to report them.
+
+def list_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` as ``path, modified, length``, paths relative to it.
+
+    Names that begin with '_' or '.' and files without content are listed too, which Spark's
+    own file sources skip.  Executors list the folders, one level of subfolders at a time.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", str(recursive).lower())
-        .load(folder)
-        .select("path", "modificationTime", "length", "content")
-        .withColumnRenamed("modificationTime", "modified")
-    )
+    root = file_uri(spark, folder)
+
+    def children(batches):
+        from pyarrow import fs as pafs
+
+        system, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            for parent in batch.column("path").to_pylist():
+                found = system.get_file_info(pafs.FileSelector(f"{base}/{parent}".rstrip("/")))
+                paths = [f"{parent}/{item.base_name}".lstrip("/") for item in found]
+                columns = [
+                    pa.array(paths, pa.string()),
+                    pa.array([item.type == pafs.FileType.Directory for item in found], pa.bool_()),
+                    pa.array([item.mtime for item in found], pa.timestamp("us", "UTC")),
+                    pa.array([item.size for item in found], pa.int64()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["path", "is_folder", "modified", "length"])
+
+    folders, files = spark.range(1).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        level = snapshot(folders.repartition("path").mapInArrow(children, LISTING), "listing")
+        files.append(level.where("NOT is_folder").drop("is_folder"))
+        folders = level.where("is_folder").select("path")
+    return reduce(DataFrame.union, files)
+
+
+def with_contents(listing: DataFrame, folder: str) -> DataFrame:
+    """``listing`` of ``folder`` with each file's ``content``, read on the executors when used.
+
+    The content of a file that cannot be opened, as it was removed or is locked, is null.
+    """
+    root = file_uri(listing.sparkSession, folder)
+
+    def read(batches):
+        from pyarrow import fs as pafs
+
+        system, base = pafs.FileSystem.from_uri(root)
+        for batch in batches:
+            first, size, contents = 0, 0, []
+            for at, path in enumerate(batch.column("path").to_pylist(), start=1):
+                try:
+                    with system.open_input_stream(f"{base}/{path}") as file:
+                        contents.append(file.read())
+                except OSError:
+                    contents.append(None)
+                size += len(contents[-1] or b"")
+                if size >= READ_BYTES or at == batch.num_rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.slice(first, at - first).columns, pa.array(contents, pa.binary())], [*batch.schema.names, "content"]
+                    )
+                    first, size, contents = at, 0, []
+
+    plain = listing.select("path", "modified", "length")
+    return plain.mapInArrow(read, "path string, modified timestamp, length bigint, content binary")
+
+
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder`` as ``path, modified, length, content``, paths relative to it."""
+    return with_contents(list_landed(spark, folder), folder)
 
 
 def missing_files(expected: DataFrame, files: DataFrame) -> DataFrame:
@@ -249,3 +309,18 @@ def unreadable_documents(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("kind") == "unreadable").select(
         "doc", F.lit("unreadable").alias("reason"), F.lit(None).cast("string").alias("detail")
     )
+
+
+def file_status(listing: DataFrame, workbooks: DataFrame, documents: DataFrame, expected: DataFrame) -> DataFrame:
+    """``path, length, status, n_rows`` of every listed file and every expected path that is not there.
+
+    ``workbooks`` and ``documents`` are the decoded '.xlsx' and '.docx' files.  Other files
+    are 'ignored'.
+    """
+    rows = F.count(F.when(F.col("kind") == "row", 1)).alias("n_rows")
+    opened = documents.groupBy(F.col("doc").alias("path")).agg(F.bool_or(F.col("kind") == "unreadable").alias("_bad"), rows)
+    tables = opened.select("path", F.when(F.col("_bad"), "unreadable").otherwise("loaded").alias("status"), F.when(~F.col("_bad"), F.col("n_rows")).alias("n_rows"))
+    known = listing.select("path", "length").join(workbook_audit(workbooks).unionByName(tables), "path", "left")
+    known = known.withColumn("status", F.coalesce("status", F.lit("ignored")))
+    absent = missing_files(expected.select("path").distinct(), listing)
+    return known.unionByName(absent, allowMissingColumns=True).select("path", "length", "status", "n_rows")

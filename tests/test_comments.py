@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
+import math
+import os
+import re
 
+from campusflow.operators.comments import comment_terms
 from campusflow.plans.comments import comment_tables
-from campusflow.sinks.files import write_comments_csv
+from campusflow.sinks.files import COMMENT_RECORD, CSV_OPTIONS, read_comments_csv, write_comments_csv
 
 T0 = dt.datetime(2024, 9, 1)
 LOOKUP = "bvid string, fetched_at timestamp, body string"
@@ -117,23 +122,51 @@ def test_replies(spark):
     assert reasons == {12: "cut_at_20", 13: "bad_reply_page", 14: "no_reply_page"}
 
 
-def test_csv_round_trip(spark, scratch):
-    # Made-up comment text with a comma, quotes, a newline, an emoji and edge spaces.
-    text = ' 第一, "引号"\n第二行 😀 '
-    pages = [(1, 1, T0, page_body([item(21, count=1, msg=text)]))]
-    replies = [(1, 21, 1, T0, page_body([item(0, user="回复者", msg='a,"b"')]))]
-    t = build(spark, [video("a", 1)], pages, replies)
-    write_comments_csv(t["comment_threads"], scratch, mode="overwrite")
-    back = spark.read.options(header="true", multiLine="true", escape='"', encoding="UTF-8").csv(scratch).collect()
-    assert len(back) == 1
-    row = back[0].asDict()
-    import glob
-
-    parts = [f for f in glob.glob(f"{scratch}/part-*") if open(f, "rb").read(1)]
-    assert parts and all(open(f, "rb").read(3) == b"\xef\xbb\xbf" for f in parts)
-    assert list(row)[0].lstrip("\ufeff") == "用户"
-    assert row["评论内容"] == text and row["子评论数"] == "1"
-    assert json.loads(row["子评论"]) == [{"user": "回复者", "content": 'a,"b"', "like_count": 1, "time": "2023-11-15 06:13:20"}]
+# Made-up comment texts that CSV writers and readers tend to change.
+AWKWARD = [' 第一, "引号"\n第二行 😀 ', "", '"', '""', "\\", 'back\\"slash', "\r\nx\r", "\t tab", ",", "a\\", "\ufeff", "=1+1", "null", "\n"]
+
+
+def test_csv_files_give_back_every_text_and_never_mix_videos(spark, scratch):
+    rows = [
+        (oid, page, pos, text, text, page * pos, "2024-10-01 08:00:00", 1, [(text, text, pos, "t")] if pos % 2 else [])
+        for oid in (7, 8, 9)
+        for page in range(1, 30 if oid == 8 else 3)
+        for pos, text in enumerate(AWKWARD, start=1)
+    ]
+    schema = (
+        "oid long, page int, pos int, user string, content string, like_count long, time string, reply_count int, "
+        "sub_comments array<struct<user:string,content:string,like_count:long,time:string>>"
+    )
+    threads = spark.createDataFrame(rows, schema).repartition(5)
+    for _ in range(2):
+        write_comments_csv(threads, f"{scratch}/out")
+    found = [tuple(r) for r in read_comments_csv(spark, f"{scratch}/out").collect()]
+    record = lambda r: (r[0], *r[3:8], [dict(zip(("user", "content", "like_count", "time"), reply)) for reply in r[8]])
+    parsed = [(*r[:6], json.loads(r[6])) for r in found]
+    assert sorted(parsed, key=repr) == sorted(map(record, rows), key=repr)
+
+    files = sorted(glob.glob(f"{scratch}/out/oid=*/part-*"))
+    assert all(open(f, encoding="utf-8").read().startswith("\ufeff") for f in files)
+    assert len({os.path.dirname(f) for f in files}) == 3
+    in_order = [spark.read.schema(COMMENT_RECORD).options(**CSV_OPTIONS, multiLine=True).csv(f).collect() for f in files if "oid=8" in f]
+    assert [r.like_count for part in in_order for r in part] == [r[5] for r in rows if r[0] == 8]
+
+
+def test_terms_equal_a_plain_count(spark):
+    texts = [(1, "讲得好, Nice nice"), (1, "讲得"), (1, None), (2, "NICE 好a好好好"), (2, ""), (3, "…！é"), (4, "x1-x1 ß K")]
+    found = {(r.oid, r.term): (r.n_texts, r.n_videos, round(r.score, 9)) for r in comment_terms(spark.createDataFrame(texts, "oid long, text string").where("text IS NOT NULL")).collect()}
+    terms = {}
+    for oid, text in texts:
+        own = {w.lower() for w in re.findall("[A-Za-z0-9]+", text or "")}
+        own |= {m for m in re.findall("(?=([\u4e00-\u9fff]{2}))", text or "")}
+        for term in own:
+            terms.setdefault(term, []).append(oid)
+    expected = {
+        (oid, term): (oids.count(oid), len(set(oids)), round(oids.count(oid) * math.log(1 + 4 / len(set(oids))), 9))
+        for term, oids in terms.items()
+        for oid in oids
+    }
+    assert found == expected and ("讲得" in terms and "好好" in terms and "好a" not in terms)
 
 
 def test_approximations_within_bounds(spark, sf001):

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zipfile
 
 import pytest
 
@@ -43,9 +44,10 @@ def read(spark, path, *columns):
 
 
 def test_login_job_from_a_landing_folder(spark, landing, scratch):
+    files = read_landed(spark, landing)
     before = set(os.listdir(shared_dir(spark)))
     for _ in range(2):
-        paths = office.run_login_activity_from_workbooks(spark, read_landed(spark, landing), f"{scratch}/out")
+        paths = office.run_login_activity_from_workbooks(spark, files, f"{scratch}/out")
         assert read(spark, paths["login_activity"], "user", "n") == [("ann", 3), ("bo", 1)]
         audit = read(spark, paths["workbook_audit"], "path", "status", "n_rows")
         assert [row[1:] for row in audit] == [("loaded", 3), ("loaded", 2), ("corrupt", None)]
@@ -87,3 +89,33 @@ def test_newer_pages_replace_older_ones(spark, scratch):
         comments.merge_latest_pages(spark, landed, store, buckets=4)
     rows = spark.read.parquet(store).select("oid", "page", "body").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, "new"), (1, 2, "b"), (2, 1, None)]
+
+
+def test_whole_folder_run_reports_every_file(spark, landing, scratch):
+    """Hidden, empty and damaged files and expected ones that never came; a rerun leaves the same tables."""
+    document = (
+        '<w:document xmlns:w="http://schemas.openxmlformats.org/wordprocessingml/2006/main"><w:body><w:tbl>%s</w:tbl></w:body></w:document>'
+    )
+    row = lambda *cells: "<w:tr>%s</w:tr>" % "".join(f"<w:tc><w:p><w:r><w:t>{c}</w:t></w:r></w:p></w:tc>" for c in cells)
+    table = row("日期", "时间", "内容", "主讲人", "职务职称", "上课地点") + row("5月8日", "上午", "课", "王", "教授", "302")
+    with zipfile.ZipFile(f"{landing}/plan.docx", "w") as file:
+        file.writestr("word/document.xml", document % table)
+    extra = {"office/p01/syslog/batch001/_x.xlsx": build_workbook("s", ["id", "用户名"], [["9", "ann"]]), "office/.gone.xlsx": b"", "torn.docx": b"PK", "notes.txt": b"hi", "UP.XLSX": b""}
+    for name, content in extra.items():
+        with open(f"{landing}/{name}", "wb") as file:
+            file.write(content)
+    registry = spark.createDataFrame([("S01001", 302, "a"), ("S01001", 303, "b")], "site string, room long, address string")
+    results = []
+    for _ in range(2):
+        paths = office.run_office_folder(spark, landing, registry, f"{scratch}/out", expected=["notes.txt", "office/late.xlsx"])
+        results.append({name: sorted(map(repr, spark.read.parquet(p).collect())) for name, p in paths.items() if name != "timetable_workbooks"})
+        assert os.listdir(paths["timetable_workbooks"]) == ["课表_plan.xlsx"]
+    assert results[0] == results[1]
+    status = {r.path.rsplit("/", 1)[-1]: (r.length, r.status, r.n_rows) for r in spark.read.parquet(paths["file_status"]).collect()}
+    assert len(status) == 12
+    assert status["_x.xlsx"][1:] == ("loaded", 1) and status["plan.docx"][1:] == ("loaded", 2)
+    assert status[".gone.xlsx"] == (0, "missing", None) and status["late.xlsx"] == (None, "missing", None)
+    assert status["torn.docx"] == (2, "unreadable", None) and status["notes.txt"] == (2, "ignored", None)
+    assert status["UP.XLSX"] == (0, "ignored", None) and status["syslog_2024-09-04.xlsx"][1:] == ("corrupt", None)
+    assert read(spark, paths["login_activity"], "user", "n") == [("ann", 4), ("bo", 1)]
+    assert spark.read.parquet(paths["power_on_plan"]).count() == 1 and spark.read.parquet(paths["timetable_import"]).count() == 1

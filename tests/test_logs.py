@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from campusflow.operators import logs as L
 from campusflow.plans.logs import run_login_analysis
+from campusflow.sinks.merged_log import read_merged_log, write_merged_log
 
 SCHEMA = "site string, day date, path string, row_no bigint, landed_at timestamp, header array<string>, cells array<string>"
 D1, D2 = dt.date(2025, 1, 12), dt.date(2025, 1, 13)
@@ -106,3 +108,52 @@ def test_login_job_writes_and_reruns(spark, sf001, scratch):
     assert {"site", "day"} <= set(merged.columns)
     report = spark.read.text(first["login_report"]).collect()
     assert report and report[0].value.startswith("总数据行数: ")
+
+
+def test_sessions_equal_a_plain_loop(spark):
+    """Rows that meet the pause exactly, cross midnight or whole days, repeat, or lack a user or time."""
+    pause, start = dt.timedelta(minutes=30), dt.datetime(2024, 12, 30, 20)
+    steps = random.Random(3)
+    times = {"ann": [], "bo": [], None: []}
+    for user, found in times.items():
+        at = start
+        for _ in range(400):
+            at += dt.timedelta(seconds=steps.choice([0, 60, 1799, 1800, 1801, 9000, 90_000 if steps.random() < 0.1 else 1700]))
+            found.append(at)
+    times["all day"] = [start + i * pause for i in range(200)]  # one session over four midnights
+    rows = [("S", user, "p", f"{user}{i}", ts) for user, found in times.items() for i, ts in enumerate(found)]
+    rows += [rows[0], ("S", "ann", "p", "x", None), ("T", "ann", "p", "y", start)]
+    table = spark.createDataFrame(rows, "site string, user string, path string, row_no string, ts timestamp_ntz").repartition(5)
+    expected = [("T", "ann", start, start, 1)]
+    for user in ("ann", "bo", "all day"):
+        session = None
+        for ts in times[user]:
+            if session and ts - session[3] <= pause:
+                session[3], session[4] = ts, session[4] + 1
+            else:
+                session = ["S", user, ts, ts, 1]
+                expected.append(session)
+    assert sorted(map(tuple, L.login_sessions(table, pause).collect())) == sorted(map(tuple, expected))
+
+
+def test_missing_days_fill_the_span(spark):
+    day = lambda d: dt.date(2024, 10, d)
+    rows = [("A", day(3)), ("A", day(3)), ("A", day(6)), ("B", day(1)), ("B", day(10)), ("C", day(20)), ("D", day(5))]
+    found = L.missing_days(spark.createDataFrame(rows, "site string, day date"), day(1), day(10)).collect()
+    assert sorted((r.site, r.first_day.day, r.last_day.day, r.days) for r in found) == [
+        ("A", 1, 2, 2), ("A", 4, 5, 2), ("A", 7, 10, 4), ("B", 2, 9, 8), ("C", 1, 10, 10), ("D", 1, 4, 4), ("D", 6, 10, 5),
+    ]
+
+
+def test_stored_merged_log_keeps_one_width(spark, scratch):
+    """Days stored before a column was known are read back with it, and a rerun changes nothing."""
+    path = f"{scratch}/merged"
+    first = spark.createDataFrame([("S", D1, "b.xlsx", 1, T, ["id", "user"], ["1", "ann"])] * 2, SCHEMA)
+    later = spark.createDataFrame([("S", D1 + dt.timedelta(days=1), "a.xlsx", 1, T, ["room", "user"], ["302", "bo"])], SCHEMA)
+    write_merged_log(first, path)
+    assert [r.cells for r in read_merged_log(spark, path).collect()] == [["1", "ann"]]
+    for rows in (later, first, later):
+        write_merged_log(rows, path)
+        found = {r.path: r.cells for r in read_merged_log(spark, path).collect()}
+        # a.xlsx sorts first, so its columns lead.
+        assert found == {"a.xlsx": ["302", "bo", None], "b.xlsx": [None, "ann", "1"]}
