@@ -160,7 +160,12 @@ class Tokenizer:
                 known = self.cache = {}
             for start in range(0, len(new), MERGED):
                 part = new[start : start + MERGED]
-                known.update(zip(part, self.merge([piece.encode() for piece in part])))
+                raw = [piece.encode() for piece in part]
+                # A pre-token that is a token is never merged; some tokens cannot be reached by merges.
+                whole = [self.ranks.get(piece) for piece in raw]
+                merged = iter(self.merge([piece for piece, rank in zip(raw, whole) if rank is None]))
+                ids = (next(merged) if rank is None else array("I", [rank]).tobytes() for rank in whole)
+                known.update(zip(part, ids))
             encoded += [b"".join([known[piece] for piece in pieces]) for pieces in cut]
             for piece in new:
                 if len(piece) > CACHED_CHARS:

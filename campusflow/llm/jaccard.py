@@ -230,11 +230,12 @@ def link_sets(rows: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
 
 
 def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row per row of ``df``: ``key``, ``text_hash``, ``n_shingles`` and ``component_id``.
+    """One row per row of ``df``: ``key``, ``text_hash``, ``n_shingles``, ``component_id`` and ``group``.
 
     Two texts link when they share at least ``percent`` % of their distinct shingles of
     ``words`` words.  ``component_id`` is the smallest ``key`` reachable by links, the row's
-    own included, and ``n_shingles`` the size of the text's set.  Texts without words, null
+    own included, and ``n_shingles`` the size of the text's set.  ``group`` tells groups apart
+    even where keys are null or repeat.  Texts without words, null
     ones included, have no shingles and link with nothing.  Other columns are ignored.
     """
     row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_hash"))
@@ -244,10 +245,10 @@ def group_similar(df: DataFrame, words: int = 5, percent: int = 80, text: str =
     roots = link_sets(rows, texts, words, percent)
     rooted = rows.select("row", "size", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min("row.key").alias("component_id"))
-    grouped = rooted.join(smallest, "root").select("row", "size", "component_id")
-    alone = light.where("size = 0").select("row", "size", F.col("row.key").alias("component_id"))
+    grouped = rooted.join(smallest, "root").select("row", "size", "component_id", "root")
+    alone = light.where("size = 0").select("row", "size", F.col("row.key").alias("component_id"), F.lit(None).alias("root"))
     return grouped.union(alone).select(
-        F.col("row.key").alias(key), "row.text_hash", F.col("size").alias("n_shingles"), "component_id"
+        F.col("row.key").alias(key), "row.text_hash", F.col("size").alias("n_shingles"), "component_id", F.col("root").alias("group")
     )
 
 

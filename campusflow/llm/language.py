@@ -43,7 +43,7 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    masks: np.ndarray
+    masks: np.ndarray  # one row for every 64 languages
     false_rates: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -53,17 +53,17 @@ class LanguageFilters:
         total, hits = 0, np.zeros(len(self.languages))
         for start in range(0, len(text), BLOCK_BYTES):
             grams = ngrams(text[start : start + BLOCK_BYTES])
-            a, b, c = (self.masks[slots] for slots in _slots(grams))
-            found = a & b & c
+            slots = _slots(grams)
+            found = [row[slots[0]] & row[slots[1]] & row[slots[2]] for row in self.masks]
             total += len(grams)
-            hits += [np.count_nonzero(found & self.masks.dtype.type(1 << i)) for i in range(len(self.languages))]
+            hits += [np.count_nonzero(found[i // 64] & self.masks.dtype.type(1 << i % 64)) for i in range(len(self.languages))]
         share = np.clip((hits / total - self.false_rates) / (1 - self.false_rates), 0, 1)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])
 
 
 def build_filters(texts: dict[str, list[str]]) -> LanguageFilters:
-    """Filters from labelled texts by language (at most 64 languages)."""
+    """Filters from labelled texts by language."""
     languages = sorted(texts)
     known, shares = [], []
     for language in languages:
@@ -75,13 +75,13 @@ def build_filters(texts: dict[str, list[str]]) -> LanguageFilters:
     for row, grams, share in zip(table, known, shares):
         row[np.searchsorted(every, grams)] = share
     kind = np.uint8 if len(languages) <= 8 else np.uint64
-    masks = np.zeros(1 << SLOT_BITS, dtype=kind)
+    masks = np.zeros((-(-len(languages) // 64) or 1, 1 << SLOT_BITS), dtype=kind)
     rates = np.zeros(len(languages))
     for i, row in enumerate(table):
         own = every[(row >= LEAST_SHARE) & (row * MOST_RATIO >= table.max(axis=0))]
         for slots in _slots(own):
-            masks[slots] |= kind(1 << i)
-        rates[i] = np.count_nonzero(masks & kind(1 << i)) / len(masks)
+            masks[i // 64, slots] |= kind(1 << i % 64)
+        rates[i] = np.count_nonzero(masks[i // 64] & kind(1 << i % 64)) / masks.shape[1]
     return LanguageFilters(languages, masks, rates ** len(_HASHES))
 
 

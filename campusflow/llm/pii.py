@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.secrets import listed
-from campusflow.llm.texts import with_text_column
+from campusflow.llm.texts import free_name, with_text_column
 from campusflow.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -214,8 +214,9 @@ def masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
 def mask_personal_data(df: DataFrame, models: dict[str, np.ndarray], text: str = "text") -> DataFrame:
     """``df`` with the personal data in each text replaced by its kind.  Null texts stay null."""
     mask = lambda texts: pa.array([masked(t, personal_spans(t, models)) for t in texts], pa.string())
-    changed = with_text_column(df, "_masked", mask, "string", text)
-    return changed.withColumn(text, F.when(F.col(text).isNotNull(), F.col("_masked"))).drop("_masked")
+    into = free_name(df, "_masked")
+    changed = with_text_column(df, into, mask, "string", text)
+    return changed.withColumn(text, F.when(F.col(text).isNotNull(), F.col(into))).drop(into)
 
 
 def _count(kind: str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.llm.texts import stored
+from campusflow.llm.texts import free_name, stored
 from campusflow.sources.tables import read_table
 
 
@@ -41,16 +41,17 @@ def number_in_shards(df: DataFrame, shard: str, order: list[str], into: str = "s
     the partitions before, so no task holds a whole shard.  The rows are stored first,
     which fixes each row's partition even if an executor is lost.
     """
-    placed = stored(df.withColumn("_part", F.spark_partition_id()), "shards")
-    counts = placed.groupBy(shard, "_part").agg(F.count("*").alias("_rows"))
-    before = Window.partitionBy(shard).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(shard, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(shard, "_part").orderBy(*order)
+    part, offset = free_name(df, "_part"), free_name(df, "_offset")
+    placed = stored(df.withColumn(part, F.spark_partition_id()), "shards")
+    counts = placed.groupBy(shard, part).agg(F.count("*").alias("rows"))
+    before = Window.partitionBy(shard).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(shard, part, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(offset))
+    within = Window.partitionBy(shard, part).orderBy(*order)
     return (
-        placed.withColumn("_row", F.row_number().over(within))
-        .join(offsets, [shard, "_part"])
-        .withColumn(into, F.col("_offset") + F.col("_row") - 1)
-        .drop("_row", "_offset", "_part")
+        placed.withColumn(into, F.row_number().over(within))
+        .join(offsets, [shard, part])
+        .withColumn(into, F.col(offset) + F.col(into) - 1)
+        .drop(offset, part)
     )
 
 

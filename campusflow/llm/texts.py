@@ -64,6 +64,13 @@ def with_text_column(
     return df.withColumn(name, column(F.col(text)))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column already."""
+    while name in df.columns:
+        name = "_" + name
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the session's shared folder and read back.
 

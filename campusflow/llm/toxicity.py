@@ -205,11 +205,14 @@ def calibrate(model: ToxicityModel, documents: DataFrame, labels: DataFrame) ->
 def learn_toxicity(documents: DataFrame, labels: DataFrame, texts_per_label: int = TEXTS_PER_LABEL) -> ToxicityModel:
     """Train on about ``texts_per_label`` rows of each label, chosen by hash of ``doc_id``, and calibrate on all rows.
 
+    Rows are chosen before their texts are fetched, so no text is shuffled.
+
     ``documents`` has ``doc_id``, ``text`` and ``lang``, ``labels`` has ``doc_id`` and ``toxic``
     (0 or 1); rows without a text or label are left out.
     """
     documents, labels = documents.where("text is not null"), labels.where("toxic in (0, 1)")
-    picked = sample_groups(documents.join(labels, "doc_id"), "toxic", texts_per_label, "doc_id", "text")
+    known = labels.select("doc_id", "toxic").join(documents.select("doc_id"), "doc_id", "left_semi")
+    picked = documents.join(F.broadcast(sample_groups(known, "toxic", texts_per_label, "doc_id")), "doc_id")
     found = sorted(tuple(r) for r in picked.select("text", F.col("toxic").cast("int")).toLocalIterator())
     texts, toxic = map(list, zip(*found)) if found else ([], [])
     model = train(texts, toxic)

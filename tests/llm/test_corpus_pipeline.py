@@ -53,3 +53,13 @@ def test_odd_rows_pass_every_stage(spark, folder, name, stage):
         expected.remove((1, plain, 1))
     assert texts == expected
     assert stage(spark, documents.limit(0), folder).count() == 0
+
+
+def test_unrelated_texts_with_one_id_or_none_all_stay(spark, folder):
+    item = read_table(spark, folder, "benchmark").where("length(text) > 40").first().text
+    texts = [" ".join(f"{word}{i}" for word in WORDS) for i in range(4)]
+    rows = [(5, texts[0]), (5, texts[1]), (None, texts[2]), (None, texts[3]), (5, item), (None, f"{item} {item}")]
+    documents = spark.createDataFrame([(*row, "kept") for row in rows], "doc_id long, text string, _hash string")
+    unlike = corpus_pipeline.drop_near_copies(spark, documents, folder)
+    clean = corpus_pipeline.drop_benchmark_copies(spark, unlike, folder)
+    assert sorted(tuple(r) for r in clean.select("text", "_hash").collect()) == sorted((text, "kept") for text in texts)
