@@ -71,6 +71,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def remove_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`fresh_dir` named earlier in the same run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the folders that :func:`fresh_dir` named inside the block when the block ends.
@@ -85,5 +91,4 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _made.reset(token)
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            remove_dir(spark, folder)
