@@ -11,11 +11,12 @@ count once.  A re-export under another path counts again.
 from __future__ import annotations
 
 import datetime as dt
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campusflow.functions.text import unix_day_ts
+from campusflow.functions.text import header_key, unix_day_ts
 from campusflow.operators.common import blocked_running_sum, snapshot
 
 USER_HEADER = "用户名"
@@ -339,3 +340,36 @@ def missing_days(rows: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
         F.date_sub("_next", 1).alias("last_day"),
         (F.datediff("_next", "day") - 1).cast("long").alias("days"),
     )
+
+
+# Full-width forms of the printable ASCII characters, and the characters they stand for.
+_WIDE = "".join(map(chr, range(0xFF01, 0xFF5F)))
+_PLAIN = "".join(map(chr, range(0x21, 0x7F)))
+
+
+def account_of(user: Column) -> Column:
+    """The user text without white space, with full-width characters as ASCII and A-Z in lower case."""
+    return F.translate(header_key(user), _WIDE + ascii_uppercase, _PLAIN.lower() + ascii_lowercase)
+
+
+def name_variants(users: DataFrame) -> DataFrame:
+    """``site, account, names, n_rows`` for accounts that appear under several spellings."""
+    spellings = login_counts(users).groupBy("site", account_of(F.col("user")).alias("account"))
+    found = spellings.agg(F.array_sort(F.collect_list("user")).alias("names"), F.sum("n").alias("n_rows"))
+    return found.where(F.size("names") > 1)
+
+
+def daily_user_summaries(users: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """``site, day, users``: a mergeable sketch of each day's distinct users, null where all users are null."""
+    return users.groupBy("site", "day").agg(F.hll_sketch_agg("user", lg_k).alias("users"))
+
+
+def window_users(summaries: DataFrame, days: int) -> DataFrame:
+    """``site, window_end, n_days, approx_users`` for every window of ``days`` days before its end.
+
+    Works on the daily summaries alone: a day's sketch goes to the windows that hold the day.
+    """
+    ends = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("window_end")
+    merged = summaries.select("site", "users", ends).groupBy("site", "window_end")
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("users")), F.lit(0)).cast("double")
+    return merged.agg(F.count(F.lit(1)).alias("n_days"), estimate.alias("approx_users"))

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import logs as L
-from campusflow.sinks.files import write_text_per_key
+from campusflow.session import fresh_dir
+from campusflow.sinks.files import write_partitioned, write_text_per_key
 from campusflow.sinks.merged_log import write_merged_log
 from campusflow.sources.tables import read_table
 
@@ -107,6 +108,28 @@ def missing_log_days(spark: SparkSession, data_dir: str, start: dt.date = SPAN_S
     return L.missing_days(read_table(spark, data_dir, "log_rows"), start, end)
 
 
+def user_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts logged under several spellings, which the login report counts as different people."""
+    return L.name_variants(L.with_user_by_header(_log_rows(spark, data_dir)))
+
+
+def update_user_summaries(rows: DataFrame, path: str) -> None:
+    """Store one summary of users per site and day at ``path``, replacing the days that ``rows`` holds whole."""
+    write_partitioned(L.daily_user_summaries(L.with_user_by_header(rows)), path, ["day"])
+
+
+def window_users(spark: SparkSession, path: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """Approximate distinct users in every window of ``days`` days, from the summaries stored at ``path``."""
+    return L.window_users(spark.read.schema("site string, users binary, day date").parquet(path), days)
+
+
+def approx_window_users(spark: SparkSession, data_dir: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """Approximate distinct users per site in every ten-day window, by way of stored daily summaries."""
+    path = fresh_dir(spark, "user-summaries")
+    update_user_summaries(_log_rows(spark, data_dir), path)
+    return window_users(spark, path, days)
+
+
 def run_login_analysis(
     spark: SparkSession, data_dir: str, out_dir: str, as_of: dt.date = AS_OF, days: int = WINDOW_DAYS
 ) -> dict[str, str]:

@@ -163,3 +163,17 @@ absent AS (
 )
 SELECT site, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days FROM runs GROUP BY site, run
 """
+
+USER_NAME_VARIANTS = f"""
+WITH t AS (
+    SELECT DISTINCT site, path, row_no, cells[list_position(header, '用户名')] AS "user" FROM log_rows
+), a AS (
+    SELECT site, "user", count(*) AS n,
+           lower(translate(regexp_replace("user", '[\\s\\x0B\\x1C-\\x1F\\x85\\p{{Z}}]', '', 'g'),
+                           '{"".join(map(chr, range(0xFF01, 0xFF5F)))}',
+                           '{"".join(map(chr, range(0x21, 0x7F))).replace("'", "''")}')) AS account
+    FROM t WHERE "user" IS NOT NULL GROUP BY ALL
+)
+SELECT site, account, list("user" ORDER BY "user") AS names, sum(n)::BIGINT AS n_rows
+FROM a GROUP BY site, account HAVING count(*) > 1
+"""

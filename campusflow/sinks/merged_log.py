@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from campusflow.operators.common import snapshot
 from campusflow.operators.logs import aligned_rows, landed_once, merged_layout
 from campusflow.sinks.files import write_partitioned
+from campusflow.streaming.store import read_output
 
 COLUMNS = ["site", "day", "path", "row_no", "landed_at", "header", "cells"]
 
+ROW_SCHEMA = "path string, row_no bigint, landed_at timestamp, header array<string>, cells array<string>, site string, day date"
+
 
 def headers_path(path: str) -> str:
     """Folder of the headers that belong to the merged log at ``path``."""
@@ -33,8 +36,18 @@ def write_merged_log(rows: DataFrame, path: str) -> None:
     write_partitioned(once, path, ["site", "day"])
 
 
+def add_to_merged_log(rows: DataFrame, path: str) -> None:
+    """Add log rows to the table at ``path``, in any order and any number of times.
+
+    Only the sites' days that ``rows`` touches are read and written again.
+    """
+    fresh = snapshot(rows.select(*COLUMNS), "landed-rows")
+    stored = read_output(rows.sparkSession, path, ROW_SCHEMA)
+    same_days = stored.join(fresh.select("site", "day").distinct(), ["site", "day"], "left_semi")
+    write_merged_log(same_days.unionByName(fresh), path)
+
+
 def read_merged_log(spark: SparkSession, path: str) -> DataFrame:
     """``site, day, path, row_no, landed_at, cells`` of all stored rows, in each site's present layout."""
     headers = spark.read.schema("path string, header array<string>, site string, day date").parquet(headers_path(path))
-    stored = "path string, row_no bigint, landed_at timestamp, header array<string>, cells array<string>, site string, day date"
-    return aligned_rows(spark.read.schema(stored).parquet(path), merged_layout(headers))
+    return aligned_rows(spark.read.schema(ROW_SCHEMA).parquet(path), merged_layout(headers))

@@ -6,8 +6,9 @@ import datetime as dt
 import random
 
 from campusflow.operators import logs as L
-from campusflow.plans.logs import run_login_analysis
-from campusflow.sinks.merged_log import read_merged_log, write_merged_log
+from campusflow.plans.logs import approx_window_users, run_login_analysis
+from campusflow.sinks.merged_log import add_to_merged_log, read_merged_log, write_merged_log
+from campusflow.sources.tables import read_table
 
 SCHEMA = "site string, day date, path string, row_no bigint, landed_at timestamp, header array<string>, cells array<string>"
 D1, D2 = dt.date(2025, 1, 12), dt.date(2025, 1, 13)
@@ -157,3 +158,28 @@ def test_stored_merged_log_keeps_one_width(spark, scratch):
         found = {r.path: r.cells for r in read_merged_log(spark, path).collect()}
         # a.xlsx sorts first, so its columns lead.
         assert found == {"a.xlsx": ["302", "bo", None], "b.xlsx": [None, "ann", "1"]}
+
+
+def test_rows_added_in_any_order_give_one_merged_log(spark, sf001, scratch):
+    rows = read_table(spark, sf001, "log_rows")
+    site = rows.agg({"site": "min"}).first()[0]
+    rows = rows.where(rows["site"] == site)
+    parts = [rows.where(f"pmod(hash(path, row_no), 3) = {i}") for i in range(3)]
+    for part in (parts[2], parts[0], parts[2], parts[1]):
+        add_to_merged_log(part, f"{scratch}/log")
+    expected = L.aligned_rows(rows, L.merged_layout(rows))
+    found = read_merged_log(spark, f"{scratch}/log")
+    assert sorted(map(repr, found.select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_window_users_stay_close_to_exact_counts(spark, sf001):
+    exact = {}
+    for r in L.with_user_by_header(read_table(spark, sf001, "log_rows")).select("site", "day", "user").distinct().collect():
+        for ahead in range(1, 11):
+            days, users = exact.setdefault((r.site, r.day + dt.timedelta(days=ahead)), (set(), set()))
+            days.add(r.day)
+            users.update([r.user] if r.user is not None else [])
+    found = {(r.site, r.window_end): r for r in approx_window_users(spark, sf001).collect()}
+    assert set(found) == set(exact)
+    for key, (days, users) in exact.items():
+        assert found[key].n_days == len(days) and abs(found[key].approx_users - len(users)) <= 0.05 * len(users)
