@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.text import room_number
 from campusflow.operators.common import blocked_running_sum
+from campusflow.operators.logs import cell_by_name, landed_once
+
+TERMINAL_HEADER = "终端编号"
 
 TIMETABLE = "timetable"
 DUTY = "duty"
@@ -321,3 +324,28 @@ def read_failures(reads: DataFrame) -> DataFrame:
         .groupBy("site", "source", "detail")
         .agg(F.count(F.lit(1)).alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
+
+
+def terminal_rows(rows: DataFrame) -> DataFrame:
+    """``site, day, room, n_rows`` of log rows, by the number that ends their terminal's name.
+
+    Rows of other terminals have a null ``room``.
+    """
+    number = F.regexp_extract(cell_by_name(TERMINAL_HEADER), r"[0-9]+\z", 0).try_cast("long").alias("room")
+    once = landed_once(rows.select("site", "day", "path", "row_no", number))
+    return once.groupBy("site", "day", "room").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def terminal_use(terminals: DataFrame, rooms: DataFrame, reads: DataFrame, registry: DataFrame) -> DataFrame:
+    """``site, day, room, n_rows, status``: whether each registered room was booked, used, or both.
+
+    Only days with log rows and with a successful read of both booking sources are compared.
+    ``status`` is 'used', 'unused' (booked, no log rows) or 'unbooked'.
+    """
+    keys = ["site", "day", "room"]
+    read = reads.where("read_ok").groupBy("site", "day").agg(F.count_distinct("source").alias("n")).where("n = 2")
+    compared = read.join(terminals, ["site", "day"], "left_semi")
+    booked = rooms.select(*keys).distinct().withColumn("booked", F.lit(True))
+    found = booked.join(terminals.where("room IS NOT NULL"), keys, "full").join(registry, ["site", "room"], "left_semi")
+    status = F.when(F.col("booked").isNull(), "unbooked").when(F.col("n_rows").isNull(), "unused").otherwise("used")
+    return found.join(compared, ["site", "day"], "left_semi").select(*keys, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), status.alias("status"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.operators import rooms as R
+from campusflow.operators.common import snapshot
 from campusflow.sources.tables import read_table
 
 SPAN_START = dt.date(2024, 9, 2)
@@ -95,6 +96,12 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     return paths
 
 
+def room_terminal_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked rooms against activity on the rooms' terminals: rooms powered for nothing or used without a booking."""
+    terminals = snapshot(R.terminal_rows(read_table(spark, data_dir, "log_rows")), "terminals")
+    return R.terminal_use(terminals, rooms_in_use(spark, data_dir), _reads(spark, data_dir), _registry(spark, data_dir))
+
+
 def timetable_slice(
     spark: SparkSession,
     data_dir: str,

@@ -162,3 +162,21 @@ WHERE NOT EXISTS (
     WHERE s.site = p.site AND s.day = p.day AND s.room = p.room AND s.source = 'timetable' AND s.kind = 'automatic'
 )
 """
+
+ROOM_TERMINAL_USE = _ROOMS + r"""
+, logs AS (
+    SELECT DISTINCT site, day, path, row_no, cells[list_position(header, '终端编号')] AS terminal FROM log_rows
+), used AS (
+    SELECT site, day, TRY_CAST(nullif(regexp_extract(terminal, '[0-9]+$'), '') AS BIGINT) AS room, count(*) AS n_rows FROM logs GROUP BY ALL
+), compared AS (
+    SELECT site, day FROM source_reads WHERE read_ok GROUP BY site, day HAVING count(DISTINCT source) = 2
+    INTERSECT SELECT site, day FROM log_rows
+), booked AS (SELECT DISTINCT site, day, room FROM rooms),
+every AS (SELECT site, day, room FROM booked UNION SELECT site, day, room FROM used WHERE room IS NOT NULL)
+SELECT e.site, e.day, e.room, coalesce(u.n_rows, 0)::BIGINT AS n_rows,
+       CASE WHEN b.room IS NULL THEN 'unbooked' WHEN u.room IS NULL THEN 'unused' ELSE 'used' END AS status
+FROM every e JOIN compared USING (site, day)
+LEFT JOIN booked b ON (e.site, e.day, e.room) = (b.site, b.day, b.room)
+LEFT JOIN used u ON (e.site, e.day, e.room) = (u.site, u.day, u.room)
+WHERE (e.site, e.room) IN (SELECT (site, room) FROM room_registry)
+"""

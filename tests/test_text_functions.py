@@ -104,3 +104,11 @@ def test_replies_json(spark):
 
     assert json.loads(got[0]) == [{"user": "u", "content": 'a,"b"\n😀', "like_count": 1, "time": "t"}]
     assert got[1:] == ["[]", "[]"]
+
+
+def test_day_keys_and_device_address(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.date(2025, 1, 9), "10.0.", "7")], "d date, p string, s string")
+    row = df.select(T.day_file_key("d").alias("f"), T.day_sheet_key("d").alias("s"), T.device_address("p", "s").alias("a")).first()
+    assert tuple(row) == ("2025-01-09", "01.09", "10.0.7")
