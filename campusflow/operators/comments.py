@@ -13,7 +13,7 @@ travel through shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.functions.text import epoch_text
@@ -121,20 +121,19 @@ def page_status(obj: Column, j: Column) -> tuple[Column, Column]:
     return status, F.when(status == "ok", replies)
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Latest landing per (oid, page) with ``status``, ``n_items`` and the parsed ``items``.
+def parsed_pages(pages: DataFrame, keys: tuple[str, ...] = ("oid", "page")) -> DataFrame:
+    """Latest landing per ``keys`` with ``status``, ``n_items`` and the parsed ``items``.
 
     The body is parsed before the shuffle, so only the used fields travel.
     """
-    parsed = parse_once(pages, PAGE_SCHEMA, ["oid", "page", "fetched_at"])
+    parsed = parse_once(pages, PAGE_SCHEMA, [*keys, "fetched_at"])
     status, items = page_status(F.col("obj"), F.col("j"))
-    slim = parsed.select("oid", "page", "fetched_at", status.alias("status"), items.alias("items"))
+    slim = parsed.select(*keys, "fetched_at", status.alias("status"), items.alias("items"))
     return (
-        slim.groupBy("oid", "page")
+        slim.groupBy(*keys)
         .agg(F.max_by(F.struct("status", "items"), F.col("fetched_at")).alias("l"))
         .select(
-            "oid",
-            "page",
+            *keys,
             "l.status",
             F.coalesce(F.size("l.items"), F.lit(0)).cast("int").alias("n_items"),
             "l.items",
@@ -420,3 +419,55 @@ def comment_terms(texts: DataFrame) -> DataFrame:
     videos = texts.select("oid").distinct().count()
     score = F.col("n_texts") * F.log(1 + F.lit(videos) / F.col("n_videos"))
     return counted.join(spread, "term").select("oid", "term", "n_texts", "n_videos", score.alias("score"))
+
+
+# -- repeated crawls -----------------------------------------------------------
+
+
+def complete_crawls(parsed: DataFrame) -> DataFrame:
+    """``oid, crawl_at, end_page`` of the crawls that reached the end of the comments.
+
+    ``parsed`` has the latest landing per (oid, crawl_at, page).  The first page without
+    comments ends a crawl, and all pages before it must be usable.
+    """
+    crawl = ["oid", "crawl_at"]
+    ended = F.col("status").isin("empty", "no_replies")
+    ends = parsed.where(ended & (F.col("page") >= 1)).groupBy(*crawl).agg(F.min("page").alias("end_page"))
+    usable = parsed.where((F.col("status") == "ok") & (F.col("page") >= 1)).select(*crawl, "page")
+    before = usable.join(ends, crawl).where("page < end_page").groupBy(*crawl).agg(F.count("*").alias("n"))
+    return ends.join(before, crawl, "left").where(F.coalesce("n", F.lit(0)) == F.col("end_page") - 1).drop("n")
+
+
+def comment_history(parsed: DataFrame, crawls: DataFrame) -> DataFrame:
+    """Which text of each comment stood from when to when, over a video's complete ``crawls``.
+
+    One row per run of successive crawls with the same text.  ``valid_to`` is the crawl
+    after the run, in which the comment was 'edited' or 'gone'; both are null for texts
+    that still stood in the last crawl.  A comment on two pages of one crawl, because new
+    ones shifted the rest, counts at its last place.
+    """
+    by_time = Window.partitionBy("oid").orderBy("crawl_at")
+    numbered = crawls.select(
+        "*", F.row_number().over(by_time).alias("crawl_no"), F.lead("crawl_at").over(by_time).alias("next_at")
+    )
+    usable = parsed.where("status = 'ok' and page >= 1").join(numbered, ["oid", "crawl_at"]).where("page < end_page")
+    items = usable.select("oid", "crawl_no", "crawl_at", "next_at", "page", F.posexplode("items").alias("pos", "item"))
+    text = F.struct(F.col("item.content.message").alias("content"), F.col("item.like").alias("like_count"))
+    seen = (
+        items.groupBy("oid", F.col("item.rpid").alias("rpid"), "crawl_no", "crawl_at", "next_at")
+        .agg(F.max_by(text, F.struct("page", "pos")).alias("last"))
+        .select("*", "last.*")
+    )
+    of_comment = Window.partitionBy("oid", "rpid").orderBy("crawl_no")
+    follows = (F.lag("crawl_no").over(of_comment) == F.col("crawl_no") - 1) & (F.lag("content").over(of_comment) == F.col("content"))
+    marked = seen.select(
+        "*",
+        F.when(F.coalesce(follows, F.lit(False)), 0).otherwise(1).alias("starts"),
+        (F.lead("crawl_no").over(of_comment) == F.col("crawl_no") + 1).alias("stays"),
+    ).withColumn("run", F.sum("starts").over(of_comment))
+    end = F.max_by(F.struct("next_at", "like_count", "stays"), "crawl_no").alias("end")
+    runs = marked.groupBy("oid", "rpid", "run", "content").agg(F.min("crawl_at").alias("valid_from"), F.count("*").alias("n_crawls"), end)
+    ended_by = F.when(F.col("end.next_at").isNotNull(), F.when(F.col("end.stays"), "edited").otherwise("gone"))
+    return runs.select(
+        "oid", "rpid", "valid_from", F.col("end.next_at").alias("valid_to"), "content", "n_crawls", "end.like_count", ended_by.alias("ended_by")
+    )

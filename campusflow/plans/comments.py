@@ -154,6 +154,17 @@ def comment_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_comments_csv(spark, folder)
 
 
+def comment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which text of each comment stood when, over repeated crawls, and whether it was edited or vanished.
+
+    Pages without a video, crawl time or number belong to no crawl and are left out.
+    """
+    keys = ("oid", "crawl_at", "page")
+    crawled = read_table(spark, data_dir, "comment_crawls").dropna(subset=keys)
+    parsed = snapshot(C.parsed_pages(crawled, keys), "crawled-pages")
+    return C.comment_history(parsed, C.complete_crawls(parsed))
+
+
 def run_comment_export(
     spark: SparkSession, data_dir: str, out_dir: str, tz: str = DEFAULT_TZ, cap: int = DEFAULT_CAP
 ) -> dict[str, str]:

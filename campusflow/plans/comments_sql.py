@@ -188,3 +188,45 @@ SELECT oid, "user", content, like_count, time, len(sub_comments)::INT AS reply_c
        to_json(sub_comments)::VARCHAR AS replies_json
 FROM threads
 """
+
+# Runs are found by joining each sighting with the crawls before and after it, not by windows.
+COMMENT_HISTORY = r"""
+WITH landed AS (
+    SELECT DISTINCT ON (oid, crawl_at, page) oid, crawl_at, page, CASE WHEN json_valid(body) THEN body END AS body
+    FROM comment_crawls WHERE oid IS NOT NULL AND crawl_at IS NOT NULL AND page IS NOT NULL
+    ORDER BY oid, crawl_at, page, fetched_at DESC
+), parsed AS (
+    SELECT oid, crawl_at, page, json_type(body) = 'OBJECT' AS obj, json_type(body, '$.data') AS data_type,
+           json_transform(CASE WHEN json_type(body) = 'OBJECT' THEN body END, '{"data":{"replies":[__ITEM__]}}').data.replies AS items
+    FROM landed
+), pages AS (
+    SELECT oid, crawl_at, page, items,
+           obj AND data_type <> 'NULL' AND (items IS NULL OR len(items) = 0) AS ends,
+           len(items) > 0 AND len(list_filter(items, lambda x: x.rpid IS NULL OR x.count IS NULL OR x."like" IS NULL
+               OR x.ctime IS NULL OR x.member.uname IS NULL OR x.content.message IS NULL)) = 0 AS usable
+    FROM parsed WHERE page >= 1
+), crawls AS (
+    SELECT e.oid, e.crawl_at, e.page AS end_page, row_number() OVER (PARTITION BY e.oid ORDER BY e.crawl_at) AS k
+    FROM pages e
+    WHERE e.ends AND e.page - 1 = (SELECT count(*) FROM pages p
+        WHERE p.oid = e.oid AND p.crawl_at = e.crawl_at AND p.page < e.page AND p.usable)
+), items AS (
+    SELECT oid, k, crawl_at, page, unnest(items) AS item, generate_subscripts(items, 1) AS pos
+    FROM pages JOIN crawls USING (oid, crawl_at) WHERE page < end_page
+), seen AS (
+    SELECT DISTINCT ON (oid, item.rpid, k) oid, item.rpid AS rpid, k, crawl_at,
+           item.content.message AS content, item."like" AS like_count
+    FROM items ORDER BY oid, item.rpid, k, page DESC, pos DESC
+), firsts AS (
+    SELECT s.* FROM seen s LEFT JOIN seen b ON b.oid = s.oid AND b.rpid = s.rpid AND b.k = s.k - 1 AND b.content = s.content
+    WHERE b.k IS NULL
+), lasts AS (
+    SELECT s.*, n.crawl_at AS valid_to, o.k IS NOT NULL AS stays
+    FROM seen s LEFT JOIN crawls n ON n.oid = s.oid AND n.k = s.k + 1
+    LEFT JOIN seen o ON o.oid = s.oid AND o.rpid = s.rpid AND o.k = s.k + 1
+    WHERE o.content IS DISTINCT FROM s.content
+)
+SELECT f.oid, f.rpid, f.crawl_at AS valid_from, l.valid_to, f.content, l.k - f.k + 1 AS n_crawls, l.like_count,
+       CASE WHEN l.valid_to IS NULL THEN NULL WHEN l.stays THEN 'edited' ELSE 'gone' END AS ended_by
+FROM firsts f ASOF JOIN lasts l ON f.oid = l.oid AND f.rpid = l.rpid AND f.k <= l.k
+""".replace("__ITEM__", _ITEM)

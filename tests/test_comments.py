@@ -9,7 +9,7 @@ import math
 import os
 import re
 
-from campusflow.operators.comments import comment_terms
+from campusflow.operators.comments import comment_history, comment_terms, complete_crawls, parsed_pages
 from campusflow.plans.comments import comment_tables
 from campusflow.sinks.files import COMMENT_RECORD, CSV_OPTIONS, read_comments_csv, write_comments_csv
 
@@ -209,3 +209,41 @@ def test_rerun_after_new_pages_land_sees_them(spark, scratch):
     spark.createDataFrame([full(5, 2, 7, start=20)], PAGE).write.mode("append").parquet(pages)
     second = {r.oid: r.comments for r in comment_totals(spark, scratch).collect()}
     assert first == {5: 20} and second == {5: 27}
+
+
+def crawl_rows(oid, day, *pages):
+    """Landed pages of one made-up crawl; each page is a list of (rpid, text), None where it never landed."""
+    at = T0 + dt.timedelta(days=day)
+    for number, texts in enumerate(pages, 1):
+        if texts is not None:
+            items = [
+                {"rpid": r, "count": 0, "like": day, "ctime": 1, "member": {"uname": "u"}, "content": {"message": m}} for r, m in texts
+            ]
+            yield (oid, at, number, at, json.dumps({"code": 0, "data": {"replies": items}}))
+
+
+def test_comment_history_edits_and_gaps(spark):
+    keys = ("oid", "crawl_at", "page")
+    rows = [
+        *crawl_rows(1, 1, [(1, "a"), (2, "b")], []),
+        *crawl_rows(1, 2, [(1, "a")], None, []),  # a page is missing: the crawl says nothing about comment 2
+        *crawl_rows(1, 3, [(3, "c"), (1, "old")], [(1, "a"), (2, "B")], [], [(9, "after the end")]),
+        *crawl_rows(1, 4, []),
+        *crawl_rows(1, 5, [(1, "a")], []),
+        *crawl_rows(2, 1, [(1, "never complete")]),
+    ]
+    want = [
+        (1, 1, 1, 4, "a", 2, 3, "gone"),
+        (1, 1, 5, None, "a", 1, 5, None),
+        (1, 2, 1, 3, "b", 1, 1, "edited"),
+        (1, 2, 3, 4, "B", 1, 3, "gone"),
+        (1, 3, 3, 4, "c", 1, 3, "gone"),
+    ]
+    schema = "oid long, crawl_at timestamp, page int, fetched_at timestamp, body string"
+    for landed in (rows, rows[::-1] + rows[:3]):  # in any order, and with copies
+        parsed = parsed_pages(spark.createDataFrame(landed, schema), keys)
+        found = comment_history(parsed, complete_crawls(parsed)).collect()
+        day = lambda t: t and (t - T0).days
+        assert sorted((r[0], r[1], day(r[2]), day(r[3]), *r[4:]) for r in found) == sorted(want, key=lambda r: r[:3])
+    nothing = parsed_pages(spark.createDataFrame([], schema), keys)
+    assert comment_history(nothing, complete_crawls(nothing)).count() == 0
