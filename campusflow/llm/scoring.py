@@ -25,6 +25,10 @@ ORDER = 3
 BACKOFF = 0.4
 # Bytes of text in a chunk, and so about the size of one part of the count tables.
 CHUNK_BYTES = 16 << 20
+# Bits in the hash of an n-gram.  Hashes are most of what is shuffled, and with 56 bits one
+# unseen n-gram in several thousand is taken for a seen one even among ten million million.
+HASH_BITS = 56
+SLICES = 16
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -34,7 +38,7 @@ def packed(values: np.ndarray) -> bytes:
 
 def unpacked(data: bytes) -> np.ndarray:
     """The values given to ``packed``, as unsigned integers."""
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
 def text_ngrams(texts: list[str | None], order: int) -> Iterator[list[np.ndarray]]:
@@ -43,14 +47,19 @@ def text_ngrams(texts: list[str | None], order: int) -> Iterator[list[np.ndarray
     for _, _, joined, offsets in blocks(raw):
         hashes, starts, _ = word_hashes(joined)
         edges = np.append(np.searchsorted(starts, offsets), len(hashes))
-        runs = [windows(hashes, size) for size in range(1, order + 1)]
+        runs = [windows(hashes, size) >> np.uint64(64 - HASH_BITS) for size in range(1, order + 1)]
         for a, b in zip(edges[:-1], edges[1:]):
             yield [run[a : max(a, b - size)] for size, run in enumerate(runs)]
 
 
 def _chunk_ngrams(texts: list[str | None], order: int) -> tuple[np.ndarray, np.ndarray]:
-    grams = [part for text in text_ngrams(texts, order) for part in text]
-    return np.unique(np.concatenate(grams), return_counts=True)
+    """Sorted distinct n-grams of all ``texts``, and how often each occurs."""
+    grams = np.concatenate([part for text in text_ngrams(texts, order) for part in text])
+    grams.sort()
+    first = np.ones(len(grams), dtype=bool)
+    first[1:] = grams[1:] != grams[:-1]
+    starts = np.flatnonzero(first)
+    return grams[starts], np.diff(starts, append=len(grams))
 
 
 def count_chunk(order: int, parts: int):
@@ -58,28 +67,37 @@ def count_chunk(order: int, parts: int):
 
     def count(chunk: pa.Table) -> pa.Table:
         grams, counts = _chunk_ngrams(chunk["text"].to_pylist(), order)
-        part = ((grams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+        part = ((grams >> np.uint64(HASH_BITS - 32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
         used, starts = np.unique(part, return_index=True)
         ends = np.append(starts[1:], len(grams))
-        rows = {
-            "part": used,
-            "chunk": np.repeat(chunk["chunk"].to_numpy()[:1], len(used)),
-            "steps": [packed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)],
-            "counts": [packed(counts[a:b]) for a, b in zip(starts, ends)],
-        }
-        return pa.table({k: pa.array(v, t) for (k, v), t in zip(rows.items(), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))})
+        steps = pa.array((packed(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)), pa.binary())
+        del grams
+        times = pa.array((packed(counts[a:b]) for a, b in zip(starts, ends)), pa.binary())
+        number = np.repeat(chunk["chunk"].to_numpy()[:1], len(used))
+        return pa.table({"part": used, "chunk": number, "steps": steps, "counts": times})
 
     return count
 
 
 def total_counts(pieces: pa.Table) -> pa.Table:
-    """One part of the count tables: for each piece's n-grams, their counts in all other chunks."""
+    """One part of the count tables: for each piece's n-grams, their counts in all other chunks.
+
+    The part is worked through in ``SLICES`` ranges of hashes, which bounds the memory for sorting.
+    """
     grams = [np.cumsum(unpacked(s), dtype=np.uint64) for s in pieces["steps"].to_pylist()]
-    counts = np.concatenate([unpacked(c) for c in pieces["counts"].to_pylist()]).astype(np.int64)
-    _, place = np.unique(np.concatenate(grams), return_inverse=True)
-    others = np.bincount(place, weights=counts).astype(np.int64)[place] - counts
-    answers = np.split(others, np.cumsum([len(g) for g in grams])[:-1])
-    return pa.table({"part": pieces["part"], "chunk": pieces["chunk"], "others": pa.array([packed(a) for a in answers], pa.binary())})
+    counts = [unpacked(c) for c in pieces["counts"].to_pylist()]
+    low, high = min(g[0] for g in grams), max(g[-1] for g in grams)
+    borders = low + (high - low) // np.uint64(SLICES) * np.arange(1, SLICES, dtype=np.uint64)
+    cuts = [[0, *np.searchsorted(g, borders).tolist(), len(g)] for g in grams]
+    for k in range(SLICES):
+        ranges = [slice(cut[k], cut[k + 1]) for cut in cuts]
+        own = np.concatenate([c[r] for c, r in zip(counts, ranges)])
+        _, place = np.unique(np.concatenate([g[r] for g, r in zip(grams, ranges)]), return_inverse=True)
+        others = np.bincount(place, weights=own).astype(np.uint64)[place] - own
+        ends = np.cumsum([r.stop - r.start for r in ranges])
+        for c, r, answer in zip(counts, ranges, np.split(others, ends[:-1])):
+            c[r] = answer
+    return pa.table({"part": pieces["part"], "chunk": pieces["chunk"], "others": pa.array(map(packed, counts), pa.binary())})
 
 
 def log_score(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray, words: int) -> float | None:
@@ -119,8 +137,11 @@ def score_texts(df: DataFrame, text: str = "text", key: str = "doc_id", order: i
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         rows = texts["text"].to_pylist()
         known, counts = _chunk_ngrams(rows, order)
-        others = [unpacked(a) for a in answers.sort_by("part")["others"].to_pylist()]
-        counts = counts + np.concatenate(others or [np.zeros(0, np.uint64)]).astype(np.int64)
+        done = 0
+        for i in np.argsort(answers["part"].to_numpy()):
+            others = unpacked(answers["others"][int(i)].as_py()).view(np.int64)
+            counts[done : done + len(others)] += others
+            done += len(others)
         found = [(len(grams[0]), log_score(grams, known, counts, words or 0)) for grams in text_ngrams(rows, order)]
         return pa.table({"key": texts["key"], "n_words": pa.array([n for n, _ in found], pa.int64()), "score": pa.array([s for _, s in found], pa.float64())})
 
