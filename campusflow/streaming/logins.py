@@ -6,7 +6,8 @@ day, so the window ending at E covers days E-10 to E-1.  Copies of a row (same p
 and row_no) count once.  Each micro-batch's updated counts are written under their
 batch id, so a replayed batch overwrites itself and a restart resumes from the
 checkpoint without loss or double counts; the current table keeps, per key, the
-count from the latest batch.
+count from the latest batch.  Every few batches the current table is written whole, and
+from then on only it and later batches are read.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from campusflow.functions.text import unix_day_ts, utc_date
 from campusflow.operators.logs import USER_HEADER, cell_by_name
+from campusflow.streaming.store import whole_batches
 
 LOG_SCHEMA = (
     "site string, day date, path string, sheet string, row_no bigint, landed_at timestamp, "
@@ -26,6 +28,9 @@ WINDOW_DAYS = 10
 # A row counts in windows that end up to ten days after its day, and a window takes rows
 # for eight days past its end; the watermark sits on the row's own day.
 LATENESS = "19 days"
+COUNTS_SCHEMA = "site string, window_end date, user string, n bigint"
+# Batches after which the current table is written whole.
+COMPACT_EVERY = 20
 
 
 def windowed_counts(rows: DataFrame, lateness: str = LATENESS, days: int = WINDOW_DAYS) -> DataFrame:
@@ -67,13 +72,21 @@ def start_login_counts(
     lateness: str = LATENESS,
     files_per_batch: int = 1,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the stream from ``landing_dir``; updates go to ``out_dir/updates/batch_id=N``."""
+    """Start the stream from ``landing_dir``; updates go to ``out_dir/updates/batch_id=N``.
+
+    After every ``compact_every`` batches the current table goes to ``out_dir/whole/batch_id=N``.
+    """
     rows = spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
     updates = f"{out_dir.rstrip('/')}/updates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            # A replayed batch must not read the table that it is about to replace.
+            whole = current_counts(spark, out_dir, before=batch_id)
+            whole.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/whole/batch_id={batch_id}")
 
     writer = (
         windowed_counts(rows, lateness)
@@ -85,11 +98,22 @@ def start_login_counts(
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current table: per (site, window_end, user), the count of the latest batch."""
-    updates = spark.read.parquet(f"{out_dir.rstrip('/')}/updates")
+def current_counts(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """The current table: per (site, window_end, user), the count of the latest batch.
+
+    Reads the newest table that was written whole (by a batch ``before`` the given one, if
+    any) and the updates since then.
+    """
+    out = out_dir.rstrip("/")
+    whole = [i for i in whole_batches(spark, f"{out}/whole") if before is None or i < before][-1:]
+    later = whole_batches(spark, f"{out}/updates", after=whole[0] if whole else -1)
+    found = spark.createDataFrame([], f"{COUNTS_SCHEMA}, batch_id int")
+    for folder, ids in ((f"{out}/whole", whole), (f"{out}/updates", later)):
+        if ids:
+            paths = [f"{folder}/batch_id={i}" for i in ids]
+            found = found.unionByName(spark.read.schema(f"{COUNTS_SCHEMA}, batch_id int").option("basePath", folder).parquet(*paths))
     return (
-        updates.groupBy("site", "window_end", "user")
+        found.groupBy("site", "window_end", "user")
         .agg(F.max_by("n", "batch_id").alias("n"))
         .select("site", "window_end", "user", F.col("n").cast("long").alias("n"))
     )

@@ -33,6 +33,18 @@ def read_store(spark: SparkSession, store_dir: str, by: str | None = None, keys:
     return df.drop("batch_id")
 
 
+def whole_batches(spark: SparkSession, folder: str, after: int = -1) -> list[int]:
+    """Ids greater than ``after`` of the batches that were written to an end under ``folder``, in order."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(root)]
+    ids = sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+    ended = lambda i: files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id={i}/_SUCCESS"))
+    return [i for i in ids if i > after and ended(i)]
+
+
 def touched_keys(batch: DataFrame, key: str) -> list:
     """Distinct values of a recomputation key in one micro-batch (days or buckets: a short list)."""
     return [row[0] for row in batch.select(key).distinct().collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,22 @@ def test_login_stream_restart_late_file_and_copies(spark, scratch):
     assert ann[dt.date(2025, 1, 2)] == 1 and ann[dt.date(2025, 1, 6)] == 5
 
 
+def test_login_stream_reads_only_what_came_after_the_whole_table(spark, scratch):
+    day = dt.date(2025, 1, 1)
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    rows = [log_row(day + dt.timedelta(days=i), f"f{i}", 1, "ann" if i % 2 else "bo", dt.datetime(2025, 1, 2 + i)) for i in range(6)]
+    for row in rows:
+        spark.createDataFrame([row], LOG).coalesce(1).write.mode("append").parquet(landing)
+    got = SL.run_login_counts(spark, landing, out, f"{scratch}/ck", compact_every=2)
+    want = SL.batch_window_counts(spark.createDataFrame(rows, LOG)).select(*got.columns)
+    assert sorted_rows(got) == sorted_rows(want)
+    read = {re.search(r"(whole|updates)/batch_id=(\d+)", name).groups() for name in got.inputFiles()}
+    newest = max(int(i) for kind, i in read if kind == "whole")
+    assert newest >= 5 and all(int(i) > newest for kind, i in read if kind == "updates")
+    # A replay of the batch that wrote the newest one starts from the table before it.
+    assert sorted_rows(SL.current_counts(spark, out, before=newest)) == sorted_rows(want)
+
+
 def test_login_stream_matches_batch_on_table(spark, sf001, scratch):
     rows = read_table(spark, sf001, "log_rows").where(F.col("site") == "S00000")
     landing = f"{scratch}/landing"
