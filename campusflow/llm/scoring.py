@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.texts import blocks, windows, word_hashes
+from campusflow.llm.texts import SLICE_BYTES, blocks, bound_batches, windows, word_hashes
 from campusflow.sources.tables import read_table
 
 # Words in the longest n-grams.
@@ -41,6 +41,12 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
+def in_batches(table: pa.Table) -> pa.Table:
+    """The same rows in batches of about ``SLICE_BYTES``, since each is copied whole between processes."""
+    rows = max(1, table.num_rows * SLICE_BYTES // max(1, table.nbytes))
+    return pa.Table.from_batches(table.to_batches(max_chunksize=rows), table.schema)
+
+
 def text_ngrams(texts: list[str | None], order: int) -> Iterator[list[np.ndarray]]:
     """For each text, the hashes of its n-grams of 1 to ``order`` words."""
     raw = [(t or "").encode().lower() for t in texts]
@@ -74,7 +80,7 @@ def count_chunk(order: int, parts: int):
         del grams
         times = pa.array((packed(counts[a:b]) for a, b in zip(starts, ends)), pa.binary())
         number = np.repeat(chunk["chunk"].to_numpy()[:1], len(used))
-        return pa.table({"part": used, "chunk": number, "steps": steps, "counts": times})
+        return in_batches(pa.table({"part": used, "chunk": number, "steps": steps, "counts": times}))
 
     return count
 
@@ -97,7 +103,8 @@ def total_counts(pieces: pa.Table) -> pa.Table:
         ends = np.cumsum([r.stop - r.start for r in ranges])
         for c, r, answer in zip(counts, ranges, np.split(others, ends[:-1])):
             c[r] = answer
-    return pa.table({"part": pieces["part"], "chunk": pieces["chunk"], "others": pa.array(map(packed, counts), pa.binary())})
+    others = pa.array(map(packed, counts), pa.binary())
+    return in_batches(pa.table({"part": pieces["part"], "chunk": pieces["chunk"], "others": others}))
 
 
 def log_score(grams: list[np.ndarray], known: np.ndarray, totals: np.ndarray, words: int) -> float | None:
@@ -126,6 +133,7 @@ def score_texts(df: DataFrame, text: str = "text", key: str = "doc_id", order: i
     The model is made of all other texts.  Texts without words, null ones included, have
     ``n_words`` 0 and a null score; other columns are ignored.
     """
+    bound_batches(df)
     in_text = F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+"))
     size, words = df.agg(F.sum(F.octet_length(text)), F.sum(in_text)).first()
     chunks = max(1, -(-(size or 0) // CHUNK_BYTES))
