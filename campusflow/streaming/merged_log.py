@@ -1,7 +1,8 @@
 """The merged log kept current while log rows land (Structured Streaming).
 
-Each micro-batch is merged into the stored table by site and day.  Rows are told apart by
-file and row number, so a batch replayed after a stop, or a file landed twice, adds nothing.
+Each micro-batch is added to the stored table, by day and ranges of sites.  Rows are told apart
+by file and row number when the table is read, so a batch replayed after a stop, or a file
+landed twice, changes nothing.
 """
 
 from __future__ import annotations

@@ -45,6 +45,14 @@ def whole_batches(spark: SparkSession, folder: str, after: int = -1) -> list[int
     return [i for i in ids if i > after and ended(i)]
 
 
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The first column by which the table at ``path`` is partitioned; None if there is no such table."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in files.listStatus(root)] if files.exists(root) else []
+    return next((name.split("=")[0] for name in names if "=" in name and not name.startswith((".", "_"))), None)
+
+
 def touched_keys(batch: DataFrame, key: str) -> list:
     """Distinct values of a recomputation key in one micro-batch (days or buckets: a short list)."""
     return [row[0] for row in batch.select(key).distinct().collect()]

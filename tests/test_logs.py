@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
+
+import pytest
 
 from campusflow.operators import logs as L
 from campusflow.plans.logs import approx_window_users, run_login_analysis
@@ -172,6 +175,27 @@ def test_rows_added_in_any_order_give_one_merged_log(spark, sf001, scratch):
     assert sorted(map(repr, found.select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_adding_rows_leaves_stored_files_and_shares_them_between_sites(spark, scratch):
+    path = f"{scratch}/log"
+    rows = lambda file: [(f"S{i:03d}", D1, f"{i}/{file}", 1, T, ["id", "user"], ["1", "ann"]) for i in range(300)]
+    add_to_merged_log(spark.createDataFrame(rows("a"), SCHEMA), path)
+    before = {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+    assert len(before) < 50
+    add_to_merged_log(spark.createDataFrame(rows("b") + rows("a"), SCHEMA), path)
+    assert before.items() <= {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}.items()
+    assert read_merged_log(spark, path).count() == 600
+
+
+@pytest.mark.parametrize("first, second", [(write_merged_log, add_to_merged_log), (add_to_merged_log, write_merged_log)])
+def test_days_can_be_added_to_and_replaced_in_one_table(spark, scratch, first, second):
+    path = f"{scratch}/log"
+    row = lambda site, file: (site, D1, file, 1, T, ["user"], [file])
+    first(spark.createDataFrame([row("A", "a1"), row("B", "b1")], SCHEMA), path)
+    second(spark.createDataFrame([row("A", "a2")], SCHEMA), path)
+    kept = ["a1"] if second is add_to_merged_log else []
+    assert sorted(r.path for r in read_merged_log(spark, path).collect()) == [*kept, "a2", "b1"]
+
+
 def test_window_users_stay_close_to_exact_counts(spark, sf001):
     exact = {}
     for r in L.with_user_by_header(read_table(spark, sf001, "log_rows")).select("site", "day", "user").distinct().collect():
