@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.operators import logs as L
 from campusflow.plans.logs import approx_window_users, run_login_analysis
@@ -196,6 +197,17 @@ def test_days_can_be_added_to_and_replaced_in_one_table(spark, scratch, first, s
     assert sorted(r.path for r in read_merged_log(spark, path).collect()) == [*kept, "a2", "b1"]
 
 
+def tasks_of(df):
+    """Among how many tasks the rows of ``df`` are spread."""
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_rows_are_compared_in_many_small_parts(spark):
+    table = spark.createDataFrame([("S1", D1, f"{i}.xlsx", 1, T, ["id"], ["1"]) for i in range(100)] * 2, SCHEMA)
+    once = L.landed_once(table)
+    assert tasks_of(once) == 4 and once.count() == 100
+
+
 def test_window_users_stay_close_to_exact_counts(spark, sf001):
     exact = {}
     for r in L.with_user_by_header(read_table(spark, sf001, "log_rows")).select("site", "day", "user").distinct().collect():
