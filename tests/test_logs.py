@@ -208,6 +208,12 @@ def test_rows_are_compared_in_many_small_parts(spark):
     assert tasks_of(once) == 4 and once.count() == 100
 
 
+def test_sessions_of_many_users_are_spread_over_tasks(spark):
+    row = lambda i: ("S1", f"user{i}", "a.xlsx", i, dt.datetime(2025, 1, 12, 8))
+    users = spark.createDataFrame([row(i) for i in range(100)], "site string, user string, path string, row_no long, ts timestamp_ntz")
+    assert tasks_of(L.login_sessions(users)) == 4
+
+
 def test_window_users_stay_close_to_exact_counts(spark, sf001):
     exact = {}
     for r in L.with_user_by_header(read_table(spark, sf001, "log_rows")).select("site", "day", "user").distinct().collect():
