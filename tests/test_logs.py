@@ -214,6 +214,12 @@ def test_sessions_of_many_users_are_spread_over_tasks(spark):
     assert tasks_of(L.login_sessions(users)) == 4
 
 
+def test_layout_reduces_rows_to_headers_before_sorting(spark, capsys):
+    L.merged_layout(rows(spark)).explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "Sort" in line or "Aggregate" in line]
+    assert "HashAggregate" in steps[-1]
+
+
 def test_window_users_stay_close_to_exact_counts(spark, sf001):
     exact = {}
     for r in L.with_user_by_header(read_table(spark, sf001, "log_rows")).select("site", "day", "user").distinct().collect():
