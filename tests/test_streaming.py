@@ -63,6 +63,15 @@ def test_login_stream_reads_only_what_came_after_the_whole_table(spark, scratch)
     assert sorted_rows(SL.current_counts(spark, out, before=newest)) == sorted_rows(want)
 
 
+def test_login_stream_stores_one_count_per_day_not_per_window(spark, scratch):
+    day = dt.date(2025, 1, 1)
+    rows = [log_row(day + dt.timedelta(days=i), f"f{i}", 1, "ann", dt.datetime(2025, 1, 9)) for i in range(5)]
+    spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(f"{scratch}/landing")
+    got = SL.run_login_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    assert spark.read.parquet(f"{scratch}/out/updates").count() == 5
+    assert sorted_rows(got) == sorted_rows(SL.batch_window_counts(spark.createDataFrame(rows, LOG)).select(*got.columns))
+
+
 def test_login_stream_matches_batch_on_table(spark, sf001, scratch):
     rows = read_table(spark, sf001, "log_rows").where(F.col("site") == "S00000")
     landing = f"{scratch}/landing"
